@@ -57,3 +57,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     join to a shuffle (sort-merge or shuffled hash)."""
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+def checkpointer(spark: SparkSession):
+    """A function that cuts a DataFrame's lineage with a reliable checkpoint
+    under spark.checkpoint.dir (shared storage on a cluster), so iterative
+    jobs keep short plans and survive lost executors."""
+    checkpoint_root(spark)
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    return cut
