@@ -232,16 +232,18 @@ def _clean_meetings(meetings: Column) -> Column:
     )
 
 
-def clean_sections(clean: DataFrame) -> DataFrame:
+def clean_sections(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per section of each kept course row, nested fields trimmed and
-    meetings without a day/time dropped.  Exploding is narrow: no shuffle."""
+    meetings without a day/time dropped.  Exploding is narrow: no shuffle.
+    `extra` columns of the course row are carried along."""
     rows = clean.filter(F.col("sections").isNotNull()).select(
-        "source", "run_id", "code", F.posexplode("sections").alias("section_pos", "s")
+        "source", "run_id", "code", *extra, F.posexplode("sections").alias("section_pos", "s")
     )
     return rows.select(
         "source",
         "run_id",
         "code",
+        *extra,
         F.col("section_pos").cast("int").alias("section_pos"),
         T.strip_or_empty(F.col("s.section_code")).alias("section_code"),
         T.strip_or_empty(F.col("s.section_name")).alias("section_name"),
@@ -312,7 +314,7 @@ def _meeting_record(m: Column) -> Column:
     )
 
 
-def typed_sections(sections: DataFrame) -> DataFrame:
+def typed_sections(sections: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     seats = r"^\s*(\d+)\s*/\s*(\d+)\s*$"
     avail = F.nullif(F.regexp_extract("seats", seats, 1), F.lit("")).try_cast("int")
     total = F.nullif(F.regexp_extract("seats", seats, 2), F.lit("")).try_cast("int")
@@ -329,6 +331,7 @@ def typed_sections(sections: DataFrame) -> DataFrame:
         "source",
         "run_id",
         "code",
+        *extra,
         "section_pos",
         F.concat_ws("|", "code", "section_code").alias("sectionId"),
         total.alias("capacity"),
@@ -348,11 +351,11 @@ def department_dimension(departments: DataFrame) -> DataFrame:
         F.first("parent_name").alias("parent_name"),
     )
     return per_name.select(
-        "name",
         F.when(F.col("n") > 1, F.raise_error(F.concat(F.lit("department name repeats: "), F.col("name"))))
-        .otherwise(F.col("code"))
+        .otherwise(F.col("name"))
         .cast("string")
-        .alias("code"),
+        .alias("name"),
+        "code",
         "parent_name",
     )
 

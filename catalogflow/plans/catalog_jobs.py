@@ -181,3 +181,162 @@ def dangling_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
 def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = S.prerequisite_edges(_clean(spark, data_dir), _replies(spark, data_dir))
     return S.prerequisite_closure(edges, checkpointer(spark))
+
+
+# ---- golden dataset --------------------------------------------------------
+
+from catalogflow.operators import golden as G  # noqa: E402
+from catalogflow.operators import selection as SEL  # noqa: E402
+
+
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.dedupe_by_key(_golden(spark, data_dir))
+
+
+def merge_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.merge_insert(_golden(spark, data_dir))
+
+
+def merge_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.merge_force(_golden(spark, data_dir))
+
+
+def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.merge_summary(_golden(spark, data_dir))
+
+
+def golden_dataset_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged, _counts = G.golden_dataset_update(_golden(spark, data_dir))
+    return merged
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.chat_examples(_golden(spark, data_dir))
+
+
+def instruction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.instruction_examples(_golden(spark, data_dir))
+
+
+def training_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples, _skipped = G.training_rows(_golden(spark, data_dir))
+    return examples
+
+
+def attach_golden(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.attach_golden(_clean(spark, data_dir), _golden(spark, data_dir))
+
+
+def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append base then each batch to a results table under the shared work
+    folder, and read the table back."""
+    from catalogflow.session import work_path
+
+    path = work_path(spark, "append_results")
+    tagged = G.append_batches(_golden(spark, data_dir))
+    G.append_results(tagged, path)
+    return spark.read.parquet(path)
+
+
+# ---- requisite rows --------------------------------------------------------
+
+
+def _requisite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "requisite_rows")
+
+
+def has_requisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.has_requisites(_requisite_rows(spark, data_dir))
+
+
+def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.strip_boilerplate(_requisite_rows(spark, data_dir))
+
+
+def first_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.first_n(_requisite_rows(spark, data_dir))
+
+
+SAMPLE_SIZE = 50
+SAMPLE_SEED = 42
+
+
+def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.sample_n(SEL.has_requisites(_requisite_rows(spark, data_dir)), SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def key_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.key_ledger(_t(spark, data_dir, "processing_ledger"))
+
+
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.pending_rows(_requisite_rows(spark, data_dir), _t(spark, data_dir, "processing_ledger")).select(
+        "row_no", "source", "course_code"
+    )
+
+
+def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = SEL.has_requisites(SEL.pending_rows(_requisite_rows(spark, data_dir), _t(spark, data_dir, "processing_ledger")))
+    return SEL.assign_batches(rows)
+
+
+# ---- history and reports ---------------------------------------------------
+
+from catalogflow.operators import history as H  # noqa: E402
+from catalogflow.operators import reports as RP  # noqa: E402
+
+
+def course_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.course_change_log(_clean(spark, data_dir))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.snapshot_diff(_clean(spark, data_dir))
+
+
+def load_courses_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.load_courses_upsert(_clean(spark, data_dir))
+
+
+def load_programs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.load_programs_history(_t(spark, data_dir, "program_calendars"))
+
+
+def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.raw_audit(_t(spark, data_dir, "course_records"))
+
+
+def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each source's latest run into a source-partitioned folder with
+    dynamic partition overwrite, then read the folder back."""
+    from catalogflow.session import work_path
+
+    path = work_path(spark, "snapshots")
+    cols = ["source", "run_id", "subject_text", "ordinal", "heading", "code", "requisites"]
+    H.write_snapshot(H.latest_run_rows(_t(spark, data_dir, "course_records").select(*cols)), path)
+    return spark.read.parquet(path).select(*cols)
+
+
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.run_counts(_t(spark, data_dir, "course_records"))
+
+
+def nest_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.nest_by_subject(_t(spark, data_dir, "course_records"))
+
+
+def subject_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest_run = H.latest_run_rows(_t(spark, data_dir, "course_records"))
+    return RP.subject_courses(_t(spark, data_dir, "subject_links"), C.clean_courses(latest_run))
+
+
+def section_seat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.section_seat_summary(_clean(spark, data_dir))
+
+
+def validate_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.validate_courses(C.latest_courses(_clean(spark, data_dir)))
+
+
+def validate_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.validate_programs(_t(spark, data_dir, "program_tiles"))
