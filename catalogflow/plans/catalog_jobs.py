@@ -340,3 +340,46 @@ def validate_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.validate_programs(_t(spark, data_dir, "program_tiles"))
+
+
+# ---- programs --------------------------------------------------------------
+
+from catalogflow.operators import programs as P  # noqa: E402
+
+
+def _calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "program_calendars")
+
+
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.normalize_text(_calendars(spark, data_dir))
+
+
+def clean_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.clean_overviews(_calendars(spark, data_dir))
+
+
+def requirement_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.requirement_headers(_calendars(spark, data_dir))
+
+
+def credit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.credit_summaries(_calendars(spark, data_dir))
+
+
+def program_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.program_sequence(_calendars(spark, data_dir))
+
+
+def electives_and_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.electives_and_notes(_calendars(spark, data_dir))
+
+
+def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFrame:
+    programs, _quarantined = P.universal_programs(_calendars(spark, data_dir), _t(spark, data_dir, "program_tiles"))
+    return programs
+
+
+def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    courses = P.program_courses(_calendars(spark, data_dir))
+    return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir)), _replies(spark, data_dir))
