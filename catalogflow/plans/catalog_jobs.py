@@ -383,3 +383,53 @@ def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFram
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
     return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir)), _replies(spark, data_dir))
+
+
+# ---- stored pages ----------------------------------------------------------
+
+from catalogflow.sources import pages as PG  # noqa: E402
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    PG.limit_arrow_batches(spark)
+    return _t(spark, data_dir, "catalog_pages")
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_links(_pages(spark, data_dir))
+
+
+def extract_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_courses(_pages(spark, data_dir))
+
+
+def extract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_sections(_pages(spark, data_dir))
+
+
+def extract_program_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_program_tiles(_pages(spark, data_dir))
+
+
+def resolve_calendar_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.resolve_calendar_links(_pages(spark, data_dir))
+
+
+def extract_program_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.extract_program_tabs(_pages(spark, data_dir))
+
+
+def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract clean course rows from the stored search pages and write each
+    (source, run) snapshot, replacing earlier snapshots of the same run."""
+    from catalogflow.session import work_path
+
+    courses = PG.extract_course_catalog(_pages(spark, data_dir))
+    path = work_path(spark, "course_catalog")
+    (
+        courses.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source", "run_id")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(*courses.columns)
