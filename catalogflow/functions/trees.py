@@ -319,70 +319,76 @@ def plain_nodes(nodes: Column) -> Column:
     return F.transform(nodes, lambda n: node_struct(n))
 
 
-def simplify(nodes: Column) -> Column:
-    """Bottom-up simplification as two passes over the node array.
-
-    1. Every AND/OR with exactly one child is removed and its step dropped
-       from the paths of its descendants (unwrapping never changes another
-       node's child count, so all unwraps apply at once).
-    2. Every OR/N_OF whose children are all COURSE nodes with exactly one
-       course becomes a course list; its children are removed.  Collapsing
-       never creates a COURSE node, so one pass suffices.
-
-    Returns struct(ok, nodes); ok is false when an N_OF without count would
-    collapse (the record is rejected).
-    """
-    unwrap = F.transform(
-        F.filter(nodes, lambda n: n["type"].isin("AND", "OR") & (n["n_children"] == 1)),
-        lambda n: n["path"],
-    )
-    kept = F.filter(nodes, lambda n: ~F.array_contains(unwrap, n["path"]))
-    moved = F.transform(
-        kept,
-        lambda n: node_struct(
-            n,
-            path=F.filter(n["path"], lambda _x, i: ~F.array_contains(unwrap, F.slice(n["path"], 1, i))),
-        ),
-    )
+class _Rejected(Exception):
+    pass
 
-    def children_of(p: Column) -> Column:
-        return F.filter(
-            moved, lambda c: (F.size(c["path"]) == F.size(p) + 1) & (F.slice(c["path"], 1, F.greatest(F.size(p), F.lit(0))) == p)
-        )
 
-    def collapsible(n: Column) -> Column:
-        kids = children_of(n["path"])
-        return (
-            n["type"].isin("OR", "N_OF")
-            & n["n_children"].isNotNull()
-            & F.forall(kids, lambda c: (c["type"] == "COURSE") & (F.coalesce(F.size(c["courses"]), F.lit(0)) == 1))
+def _build(nodes) -> dict | None:
+    rows = sorted((dict(n) for n in nodes), key=lambda n: list(n["path"]))
+    built: dict[tuple, dict] = {}
+    for n in rows:
+        node = {k: n.get(k) for k in ("type",) + FIELDS}
+        node["children"] = [] if n.get("n_children") is not None else None
+        path = tuple(int(p) for p in n["path"])
+        built[path] = node
+        if path and built.get(path[:-1]) is not None and built[path[:-1]]["children"] is not None:
+            built[path[:-1]]["children"].append(node)
+    return built.get(())
+
+
+def _simplify(node: dict) -> dict:
+    kids = node["children"]
+    if kids is not None:
+        kids = [_simplify(c) for c in kids]
+        node["children"] = kids
+        if node["type"] in ("AND", "OR") and len(kids) == 1:
+            return kids[0]
+        single = all(
+            c["type"] == "COURSE" and c["courses"] is not None and len(c["courses"]) == 1 for c in kids
         )
+        if node["type"] in ("OR", "N_OF") and single:
+            if node["type"] == "N_OF" and node["count"] is None:
+                raise _Rejected()
+            node["courses"] = [c["courses"][0] for c in kids]
+            node["children"] = None
+    return node
+
+
+def _flatten(node: dict, path: list[int], out: list) -> list:
+    kids = node["children"]
+    row = {k: node.get(k) for k in ("type",) + FIELDS}
+    row["path"] = path
+    row["n_children"] = None if kids is None else len(kids)
+    out.append(row)
+    for i, c in enumerate(kids or []):
+        _flatten(c, path + [i], out)
+    return out
+
+
+def simplify_nodes(nodes) -> dict:
+    """Bottom-up: an AND/OR with one child becomes that child; an OR/N_OF
+    whose children are all single-course COURSE nodes becomes a course list
+    (N_OF keeps count; without a count the tree is rejected).  AND in AND is
+    not flattened and nothing is de-duplicated."""
+    if nodes is None:
+        return {"ok": None, "nodes": None}
+    root = _build(nodes)
+    if root is None:
+        return {"ok": False, "nodes": None}
+    try:
+        return {"ok": True, "nodes": _flatten(_simplify(root), [], [])}
+    except _Rejected:
+        return {"ok": False, "nodes": None}
 
-    with_flag = F.transform(moved, lambda n: F.struct(n.alias("n"), collapsible(n).alias("c")))
-    collapse_paths = F.transform(F.filter(with_flag, lambda x: x["c"]), lambda x: x["n"]["path"])
 
-    def under_collapsed(n: Column) -> Column:
-        return F.exists(
-            collapse_paths,
-            lambda p: (F.size(n["path"]) > F.size(p)) & (F.slice(n["path"], 1, F.greatest(F.size(p), F.lit(0))) == p),
-        )
+SIMPLIFIED = ST.StructType([ST.StructField("ok", ST.BooleanType()), ST.StructField("nodes", ST.ArrayType(NODE_STRUCT))])
 
-    def rebuild(x: Column) -> Column:
-        n = x["n"]
-        kid_codes = F.transform(children_of(n["path"]), lambda c: F.get(c["courses"], 0))
-        return F.when(
-            x["c"],
-            F.struct(
-                n["path"].alias("path"),
-                F.lit(None).cast("int").alias("n_children"),
-                n["type"].alias("type"),
-                *[(kid_codes if f == "courses" else n[f]).alias(f) for f in FIELDS],
-            ),
-        ).otherwise(n)
 
-    result = F.transform(F.filter(with_flag, lambda x: ~under_collapsed(x["n"])), rebuild)
-    bad_nof = F.exists(with_flag, lambda x: x["c"] & (x["n"]["type"] == "N_OF") & x["n"]["count"].isNull())
-    return F.struct((~bad_nof).alias("ok"), result.alias("nodes"))
+@F.pandas_udf(SIMPLIFIED)
+def simplify(nodes: pd.Series) -> pd.DataFrame:
+    """Arrow-batched simplification of node arrays: struct(ok, nodes)."""
+    out = [simplify_nodes(n) for n in nodes]
+    return pd.DataFrame({"ok": [o["ok"] for o in out], "nodes": [o["nodes"] for o in out]})
 
 
 def reroot(nodes: Column, index: int) -> Column:

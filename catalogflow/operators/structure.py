@@ -141,9 +141,7 @@ def course_trees(latest: DataFrame, replies: DataFrame) -> DataFrame:
     """Per latest course row: its requisite tree (req), restriction tree
     (res) and their combination (tree)."""
     courses = latest.select(
-        "source",
-        "code",
-        "requisites",
+        "*",
         requisite_text(F.col("requisites")).alias("req_text"),
         C.strip_codes(F.col("restrictions"), C.antirequisite_codes(F.col("restrictions"), F.col("code"))).alias(
             "remainder"
@@ -415,3 +413,85 @@ def approx_distinct_texts(records: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct(T.strip("requisites"), rsd).cast("double").alias("distinct_texts"),
         F.count("*").alias("rows"),
     )
+
+
+# ---- universal course record and curated attachments ----------------------
+
+
+def universal_courses(clean: DataFrame, departments: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(courses, quarantine): each course's latest clean listing conformed to
+    the universal course record.  A row with null credits, an empty title or
+    a level outside 0..9000 goes to quarantine with its first violation."""
+    latest = C.with_college(C.latest_courses(clean), departments)
+    trees = course_trees(latest, replies)
+    credits = C.credits_value(F.col("credits"))
+    level = C.course_level(F.col("code"))
+    dept = T.strip(F.col("departments"))
+    out = trees.select(
+        "source",
+        F.col("code").alias("courseId"),
+        F.col("code").alias("courseCode"),
+        F.col("name").alias("title"),
+        "description",
+        credits.alias("credits"),
+        level.alias("level"),
+        F.when(dept != "", T.dept_id(dept)).alias("dept_id"),
+        C.antirequisite_codes(F.col("restrictions"), F.col("code")).alias("antirequisites"),
+        TR.nodes_to_json(F.col("tree")).alias("prerequisites_json"),
+        F.coalesce(C.offering_pattern(F.col("offerings"))["terms"], F.array().cast("array<string>")).alias("terms"),
+        F.lit("Active").alias("courseStatus"),
+    )
+    violation = (
+        F.when(F.col("credits").isNull(), "required:credits")
+        .when(F.col("title") == "", "required:title")
+        .when(F.col("level").isNotNull() & ((F.col("level") < 0) | (F.col("level") > 9000)), "range:level")
+    )
+    tagged = out.withColumn("violation", violation)
+    return (
+        tagged.filter(F.col("violation").isNull()).drop("violation"),
+        tagged.filter(F.col("violation").isNotNull()).select("source", F.col("courseId").alias("code"), "violation"),
+    )
+
+
+def attach_restrictions(clean: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per latest course: its restriction remainder matched exactly against
+    curated restriction replies ({} means no rule)."""
+    latest = C.latest_courses(clean)
+    courses = latest.select(
+        "source",
+        "code",
+        C.strip_codes(F.col("restrictions"), C.antirequisite_codes(F.col("restrictions"), F.col("code"))).alias("remainder"),
+    )
+    curated = R.latest_reply(R.usable_replies(replies, "restriction", allow_empty=True)).select(
+        F.col("input_text").alias("remainder"), F.lit(True).alias("matched"), F.when(F.col("nodes").isNotNull(), F.col("body")).alias("tree_json")
+    )
+    j = courses.join(curated, "remainder", "left")
+    return j.select("source", "code", "remainder", F.coalesce("matched", F.lit(False)).alias("matched"), "tree_json")
+
+
+def golden_batch_rows(rows: DataFrame, ledger: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(structured, failed, skipped) for pending requisite rows.
+
+    Pending: rows with requisite text whose stripped code is non-empty and
+    not processed for the same source.  text drops the SUFFIX clause; rows
+    left empty are skipped.  A row gets the simplified latest usable reply
+    for its text; rows without one fail.
+    """
+    from catalogflow.operators import selection as SEL
+
+    pending = SEL.pending_rows(SEL.has_requisites(rows), ledger).filter(T.strip_or_empty("course_code") != "")
+    texts = pending.withColumn("text", T.strip_suffix(F.col("requisites")))
+    skipped = texts.filter(F.col("text") == "").select("row_no", "source", "course_code")
+    live = texts.filter(F.col("text") != "")
+    latest = R.latest_reply(R.usable_replies(replies, "requisite")).withColumnRenamed("input_text", "text")
+    j = live.join(latest.select("text", "nodes"), "text", "left").withColumn("s", TR.simplify(F.col("nodes")))
+    ok = F.col("nodes").isNotNull() & F.col("s.ok")
+    structured = j.filter(ok).select(
+        "row_no",
+        "source",
+        "course_code",
+        F.col("requisites").alias("raw_requisite"),
+        TR.nodes_to_json(F.col("s.nodes")).alias("prerequisites_json"),
+    )
+    failed = j.filter(~ok).select("row_no", "source", "course_code")
+    return structured, failed, skipped

@@ -433,3 +433,24 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(path)
     )
     return spark.read.parquet(path).select(*courses.columns)
+
+
+# ---- universal records and structuring runs --------------------------------
+
+
+def transform_courses_universal(spark: SparkSession, data_dir: str) -> DataFrame:
+    courses, _quarantined = S.universal_courses(
+        _clean(spark, data_dir), _t(spark, data_dir, "departments"), _replies(spark, data_dir)
+    )
+    return courses
+
+
+def attach_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.attach_restrictions(_clean(spark, data_dir), _replies(spark, data_dir))
+
+
+def golden_batch_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    structured, _failed, _skipped = S.golden_batch_rows(
+        _requisite_rows(spark, data_dir), _t(spark, data_dir, "processing_ledger"), _replies(spark, data_dir)
+    )
+    return structured
