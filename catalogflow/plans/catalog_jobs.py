@@ -454,3 +454,25 @@ def golden_batch_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
         _requisite_rows(spark, data_dir), _t(spark, data_dir, "processing_ledger"), _replies(spark, data_dir)
     )
     return structured
+
+
+def requisite_tree_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out evaluation of the shape model learned from curated pairs."""
+    from catalogflow.operators import learner as L
+
+    return L.held_out_evaluation(_golden(spark, data_dir))
+
+
+def extract_program_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from catalogflow.plans.connector import program_catalog
+
+    return program_catalog(_pages(spark, data_dir))
+
+
+def connector_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All institutions: extract, conform and load, written under the shared
+    work folder; returns rows written per source and table."""
+    from catalogflow.plans.connector import etl_run
+    from catalogflow.session import work_path
+
+    return etl_run(spark, data_dir, work_path(spark, "connector_run"))
