@@ -432,7 +432,7 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("source", "run_id")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*courses.columns)
+    return spark.read.schema(courses.schema).parquet(path).select(*courses.columns)
 
 
 # ---- universal records and structuring runs --------------------------------
