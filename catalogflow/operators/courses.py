@@ -48,13 +48,18 @@ def clean_courses(records: DataFrame) -> DataFrame:
     return cleaned.filter((F.col("code") != "") & (F.col("name") != ""))
 
 
-def latest_courses(clean: DataFrame, order: tuple[str, ...] = ("scraped_at", "ingested_at")) -> DataFrame:
-    """The latest clean row per (source, code).
+def latest_courses(
+    clean: DataFrame, order: tuple[str, ...] = ("scraped_at", "ingested_at"), columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The latest clean row per (source, code), with `columns` (all when
+    None).  Name only the columns a job needs: every carried column travels
+    through the shuffle.
 
     A keyed max_by aggregation: it combines map-side, so a hot key never
     lands whole in one task, unlike a row_number window.
     """
-    cols = [c for c in clean.columns if c not in ("source", "code")]
+    cols = [c for c in (columns or clean.columns) if c not in ("source", "code") and c not in order]
+    cols += [c for c in order if c not in cols]
     return (
         clean.groupBy("source", "code")
         .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("r"))
@@ -389,7 +394,7 @@ def with_college(courses: DataFrame, departments: DataFrame) -> DataFrame:
 def offering_summary(records: DataFrame, departments: DataFrame) -> DataFrame:
     """Per source, college, level and season: courses, credits and courses
     with antirequisites, over each course's latest clean listing."""
-    latest = latest_courses(clean_courses(records))
+    latest = latest_courses(clean_courses(records), columns=("credits", "offerings", "restrictions", "departments"))
     courses = with_college(latest, departments).select(
         "source",
         "college",

@@ -15,6 +15,7 @@ from catalogflow.functions import text as T
 from catalogflow.functions import trees as TR
 from catalogflow.operators import courses as C
 from catalogflow.operators import rules as R
+from catalogflow.session import broadcast_if_small
 
 FAILED_PREFIX = "PARSING_FAILED: "
 RESTRICTION_FAILED_PREFIX = "RESTRICTION_PARSING_FAILED: "
@@ -156,7 +157,7 @@ def course_trees(latest: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def combine_rules(clean: DataFrame, replies: DataFrame) -> DataFrame:
-    trees = course_trees(C.latest_courses(clean), replies).filter(F.col("tree").isNotNull())
+    trees = course_trees(C.latest_courses(clean, columns=("requisites", "restrictions")), replies).filter(F.col("tree").isNotNull())
     return R.explode_nodes(trees, ["source", "code"], "tree")
 
 
@@ -180,7 +181,7 @@ def requisite_edges(latest: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def prerequisite_edges(clean: DataFrame, replies: DataFrame) -> DataFrame:
-    return requisite_edges(C.latest_courses(clean), replies)
+    return requisite_edges(C.latest_courses(clean, columns=("requisites",)), replies)
 
 
 def dangling_prerequisites(clean: DataFrame, replies: DataFrame) -> DataFrame:
@@ -193,20 +194,23 @@ def dangling_prerequisites(clean: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def prerequisite_closure(edges: DataFrame, checkpoint: callable | None = None, max_rounds: int = 10_000) -> DataFrame:
+def prerequisite_closure(edges: DataFrame, checkpoint: callable | None = None, max_rounds: int = 100_000) -> DataFrame:
     """Shortest path length from each course to every course it reaches.
 
     Semi-naive breadth-first expansion: each round joins only the pairs
-    discovered in the previous round (the frontier) to the edge table on the
-    shuffle key (source, node), and keeps pairs not seen before.  The loop
-    ends when the frontier is empty, however many rounds that takes; the
-    reached set is cut from its lineage each round through `checkpoint`.
+    first found in the previous round (the frontier) to the edge list on
+    (source, node), and keeps pairs not found before, so a pair's depth is
+    its shortest path.  The loop ends when a round finds nothing new,
+    however many rounds that takes.  Each round's new pairs are cut from
+    their lineage with a reliable checkpoint; the reached set is the union
+    of those pieces, never rewritten.  The edge list is broadcast when its
+    counted size allows, otherwise the frontier join shuffles.
     """
+    cut = checkpoint or (lambda df: df)
     e = edges.select("source", F.col("course").alias("mid"), F.col("required").alias("to")).distinct()
-    reached = e.select("source", F.col("mid").alias("course"), F.col("to").alias("required"), F.lit(1).alias("depth"))
-    if checkpoint:
-        reached = checkpoint(reached)
-    frontier = reached
+    e = broadcast_if_small(cut(e))
+    pieces = [cut(e.select("source", F.col("mid").alias("course"), F.col("to").alias("required"), F.lit(1).alias("depth")))]
+    frontier = pieces[0]
     depth = 1
     while depth < max_rounds:
         depth += 1
@@ -216,17 +220,18 @@ def prerequisite_closure(edges: DataFrame, checkpoint: callable | None = None, m
             .select("source", "course", F.col("to").alias("required"))
             .distinct()
         )
-        new = step.join(reached.select("source", "course", "required"), ["source", "course", "required"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth))
-        if checkpoint:
-            new = checkpoint(new)
+        seen = pieces[0].select("source", "course", "required")
+        for p in pieces[1:]:
+            seen = seen.unionByName(p.select("source", "course", "required"))
+        new = cut(step.join(seen, ["source", "course", "required"], "left_anti").withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        reached = reached.unionByName(new)
-        if checkpoint:
-            reached = checkpoint(reached)
+        pieces.append(new)
         frontier = new
-    return reached
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def prerequisite_maps(programs_seq: DataFrame, latest: DataFrame, replies: DataFrame) -> DataFrame:
@@ -418,11 +423,13 @@ def approx_distinct_texts(records: DataFrame, rsd: float = 0.005) -> DataFrame:
 # ---- universal course record and curated attachments ----------------------
 
 
-def universal_courses(clean: DataFrame, departments: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+def universal_courses(clean: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(courses, quarantine): each course's latest clean listing conformed to
     the universal course record.  A row with null credits, an empty title or
     a level outside 0..9000 goes to quarantine with its first violation."""
-    latest = C.with_college(C.latest_courses(clean), departments)
+    latest = C.latest_courses(
+        clean, columns=("name", "description", "credits", "offerings", "restrictions", "departments", "requisites")
+    )
     trees = course_trees(latest, replies)
     credits = C.credits_value(F.col("credits"))
     level = C.course_level(F.col("code"))
@@ -456,7 +463,7 @@ def universal_courses(clean: DataFrame, departments: DataFrame, replies: DataFra
 def attach_restrictions(clean: DataFrame, replies: DataFrame) -> DataFrame:
     """Per latest course: its restriction remainder matched exactly against
     curated restriction replies ({} means no rule)."""
-    latest = C.latest_courses(clean)
+    latest = C.latest_courses(clean, columns=("restrictions",))
     courses = latest.select(
         "source",
         "code",

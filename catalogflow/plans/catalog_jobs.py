@@ -335,7 +335,7 @@ def section_seat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.validate_courses(C.latest_courses(_clean(spark, data_dir)))
+    return RP.validate_courses(C.latest_courses(_clean(spark, data_dir), columns=("name", "credits", "sections")))
 
 
 def validate_programs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +382,7 @@ def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFram
 
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
-    return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir)), _replies(spark, data_dir))
+    return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir), columns=("requisites",)), _replies(spark, data_dir))
 
 
 # ---- stored pages ----------------------------------------------------------
@@ -439,9 +439,7 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_courses_universal(spark: SparkSession, data_dir: str) -> DataFrame:
-    courses, _quarantined = S.universal_courses(
-        _clean(spark, data_dir), _t(spark, data_dir, "departments"), _replies(spark, data_dir)
-    )
+    courses, _quarantined = S.universal_courses(_clean(spark, data_dir), _replies(spark, data_dir))
     return courses
 
 

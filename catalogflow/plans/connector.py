@@ -82,12 +82,11 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str, sources: list[str]
     records = pick(read_table(spark, data_dir, "course_records"))
     calendars = pick(read_table(spark, data_dir, "program_calendars"))
     tiles = pick(read_table(spark, data_dir, "program_tiles"))
-    departments = read_table(spark, data_dir, "departments")
     replies = read_table(spark, data_dir, "model_replies")
 
     extracted = PG.extract_course_catalog(pages)
     clean = C.clean_courses(records)
-    courses, course_rejects = S.universal_courses(clean, departments, replies)
+    courses, course_rejects = S.universal_courses(clean, replies)
     programs, program_rejects = P.universal_programs(calendars, tiles)
     current = H.load_courses_upsert(clean)
     history = H.load_programs_history(calendars)

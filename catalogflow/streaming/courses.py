@@ -49,8 +49,14 @@ def run_course_upsert(spark: SparkSession, feed_path: str, table_path: str, chec
     drain(start_course_upsert(spark, feed_path, table_path, checkpoint_path, schema))
 
 
+CURRENT_SCHEMA = (
+    "source string, code string, scraped_at timestamp_ntz, ingested_at timestamp_ntz, run_id long, name string, "
+    "credits string, description string, requisites string, restrictions string, offerings string, batch_id long"
+)
+
+
 def current_courses(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = committed(spark, table_path)
+    rows = committed(spark, table_path, schema=CURRENT_SCHEMA)
     cols = [c for c in rows.columns if c not in ("source", "code", "batch_id")]
     return (
         rows.groupBy("source", "code")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from catalogflow.sources.files import path_exists
 
@@ -21,12 +22,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def committed(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def committed(spark: SparkSession, path: str, before: int | None = None, schema: str | None = None) -> DataFrame | None:
     """Rows of earlier batches (all when before is None), or None if nothing
-    has been committed yet."""
+    has been committed yet.  With `schema` (the batch_id column included),
+    an empty table reads as empty rows instead of None."""
     if not path_exists(spark, path):
+        return None if schema is None else spark.createDataFrame([], schema)
+    try:
+        df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+    except AnalysisException:
         return None
-    df = spark.read.parquet(path)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 

@@ -30,5 +30,12 @@ def run_page_extraction(spark: SparkSession, feed_path: str, table_path: str, ch
     drain(start_page_extraction(spark, feed_path, table_path, checkpoint_path, schema))
 
 
+EXTRACTED_SCHEMA = (
+    "page_id long, source string, run_id long, subject_code string, ordinal int, code string, name string, "
+    "credits string, description string, offerings string, restrictions string, departments string, "
+    "requisites string, location string, offered string, n_sections int, batch_id long"
+)
+
+
 def extracted_courses(spark: SparkSession, table_path: str) -> DataFrame:
-    return committed(spark, table_path)
+    return committed(spark, table_path, schema=EXTRACTED_SCHEMA)

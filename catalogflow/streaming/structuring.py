@@ -20,6 +20,9 @@ from catalogflow.operators import structure as S
 from catalogflow.streaming.feeds import committed, drain, write_batch
 
 
+RESULTS_SCHEMA = "source string, course_code string, row_no long, raw_requisite string, prerequisites_json string, batch_id long"
+
+
 def start_structuring(
     spark: SparkSession,
     feed_path: str,
@@ -37,7 +40,7 @@ def start_structuring(
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("key", T.strip_or_empty("course_code")).filter(F.col("key") != "")
         rows = rows.join(start_done.withColumnRenamed("course_code", "key"), ["source", "key"], "left_anti")
-        earlier = committed(spark, results_path, before=batch_id)
+        earlier = committed(spark, results_path, before=batch_id, schema=RESULTS_SCHEMA)
         if earlier is not None:
             rows = rows.join(earlier.select("source", F.col("course_code").alias("key")), ["source", "key"], "left_anti")
         empty_ledger = spark.createDataFrame([], "source string, ledger string, course_code string")
@@ -57,14 +60,12 @@ def run_structuring(spark: SparkSession, *args, **kwargs) -> None:
 
 
 def structured_results(spark: SparkSession, results_path: str) -> DataFrame:
-    return committed(spark, results_path).select("source", "course_code", "row_no", "raw_requisite", "prerequisites_json")
+    return committed(spark, results_path, schema=RESULTS_SCHEMA).select("source", "course_code", "row_no", "raw_requisite", "prerequisites_json")
 
 
 def failed_keys(spark: SparkSession, results_path: str, failures_path: str) -> DataFrame:
     """Keys that failed and have no committed result."""
-    failures = committed(spark, failures_path)
-    if failures is None:
-        return spark.createDataFrame([], "source string, course_code string")
-    done = committed(spark, results_path)
+    failures = committed(spark, failures_path, schema="row_no long, source string, course_code string, batch_id long")
+    done = committed(spark, results_path, schema=RESULTS_SCHEMA)
     keys = failures.select("source", "course_code").distinct()
-    return keys if done is None else keys.join(done.select("source", "course_code"), ["source", "course_code"], "left_anti")
+    return keys.join(done.select("source", "course_code"), ["source", "course_code"], "left_anti")
