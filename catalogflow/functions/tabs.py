@@ -119,3 +119,6 @@ def read_tab(lines: list[str]) -> dict:
 def read_tab_udf(lines: pd.Series) -> pd.DataFrame:
     rows = [read_tab([str(x) for x in (ls if ls is not None else [])]) for ls in lines]
     return pd.DataFrame(rows, columns=[f.name for f in READING.fields])
+
+
+read_tab_udf = read_tab_udf.asNondeterministic()

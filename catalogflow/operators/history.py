@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text as T
+from catalogflow.session import broadcast_if_small
 
 # Fields whose change between runs counts as a content change, in order.
 CONTENT_FIELDS = (
@@ -70,7 +71,7 @@ def last_two_runs(records: DataFrame) -> DataFrame:
 
 def snapshot_diff(clean: DataFrame) -> DataFrame:
     bounds = last_two_runs(clean)
-    runs = per_run(clean).join(bounds, "source")
+    runs = per_run(clean).join(broadcast_if_small(bounds), "source")
     new = runs.filter(F.col("run_id") == F.col("r2")).select("source", "code", F.col("c").alias("n"))
     old = runs.filter(F.col("run_id") == F.col("r1")).select("source", "code", F.col("c").alias("o"))
     j = new.join(old, ["source", "code"], "full")
@@ -190,7 +191,7 @@ def write_audit(audit: DataFrame, path: str) -> None:
 def latest_run_rows(records: DataFrame) -> DataFrame:
     """Rows of each source's greatest run_id."""
     latest = records.groupBy("source").agg(F.max("run_id").alias("run_id"))
-    return records.join(latest, ["source", "run_id"], "left_semi")
+    return records.join(broadcast_if_small(latest), ["source", "run_id"], "left_semi")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:

@@ -47,10 +47,10 @@ def structure_texts(texts: DataFrame, replies: DataFrame) -> DataFrame:
     failure node.  texts must be distinct on text."""
     latest = R.latest_reply(R.usable_replies(replies, "requisite"))
     joined = texts.join(latest, texts["text"] == latest["input_text"], "left")
-    simplified = TR.simplify(F.col("nodes"))
-    ok = F.col("nodes").isNotNull() & simplified["ok"]
-    tree = F.when(ok, simplified["nodes"]).otherwise(TR.failure_tree(FAILED_PREFIX, F.col("text")))
-    return joined.select("text", tree.alias("tree"), (~ok).alias("failed"))
+    simplified = joined.withColumn("s", TR.simplify(F.col("nodes")))
+    ok = F.col("nodes").isNotNull() & F.coalesce(F.col("s.ok"), F.lit(False))
+    tree = F.when(ok, F.col("s.nodes")).otherwise(TR.failure_tree(FAILED_PREFIX, F.col("text")))
+    return simplified.select("text", tree.alias("tree"), (~ok).alias("failed"))
 
 
 def structure_requisites(clean: DataFrame, replies: DataFrame) -> DataFrame:
