@@ -397,7 +397,7 @@ def inference_cost_estimate(clean: DataFrame, replies: DataFrame, price: float =
     )
     calls = F.col("texts") - F.col("cached")
     return agg.select(
-        "source", "texts", "cached", calls.alias("calls"), F.round(calls * F.lit(price), 6).alias("cost_usd")
+        "source", "texts", "cached", calls.alias("calls"), (calls * F.lit(price)).alias("cost_usd")
     )
 
 
