@@ -8,7 +8,9 @@ import pytest
 
 from catalogflow.plans import catalog_jobs, oracles
 
-TABLES = ("course_records", "requisite_rows", "processing_ledger", "golden_records", "departments", "model_replies")
+TABLES = (
+    "course_records", "requisite_rows", "processing_ledger", "golden_records", "departments", "model_replies", "subject_links"
+)
 
 
 def _norm(v):
