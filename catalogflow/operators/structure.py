@@ -194,41 +194,68 @@ def dangling_prerequisites(clean: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def prerequisite_closure(edges: DataFrame, checkpoint: callable | None = None, max_rounds: int = 100_000) -> DataFrame:
+def prerequisite_closure(
+    edges: DataFrame, checkpoint: callable | None = None, stride: int = 4, max_rounds: int = 100_000
+) -> DataFrame:
     """Shortest path length from each course to every course it reaches.
 
-    Semi-naive breadth-first expansion: each round joins only the pairs
-    first found in the previous round (the frontier) to the edge list on
-    (source, node), and keeps pairs not found before, so a pair's depth is
-    its shortest path.  The loop ends when a round finds nothing new,
-    however many rounds that takes.  Each round's new pairs are cut from
-    their lineage with a reliable checkpoint; the reached set is the union
-    of those pieces, never rewritten.  The edge list is broadcast when its
-    counted size allows, otherwise the frontier join shuffles.
+    Semi-naive breadth-first expansion in strides: W1..Wk hold the pairs
+    joined by a walk of exactly 1..k edges (k = stride).  Each round joins
+    only the pairs first found in the previous round (the frontier) to those
+    walk tables on (source, node), keeps the smallest depth per pair, and
+    drops pairs found before.  Every pair whose shortest depth falls in the
+    round's window is found in that round (its predecessor on a shortest
+    path is in the frontier), so depths are exact; the loop ends when a round
+    finds nothing new, however many rounds that takes.  Each round's new
+    pairs are cut from their lineage with a reliable checkpoint; the reached
+    set is the union of those pieces, never rewritten.  Walk tables are
+    broadcast when their counted size allows, otherwise the join shuffles.
     """
     cut = checkpoint or (lambda df: df)
-    e = edges.select("source", F.col("course").alias("mid"), F.col("required").alias("to")).distinct()
-    e = broadcast_if_small(cut(e))
-    pieces = [cut(e.select("source", F.col("mid").alias("course"), F.col("to").alias("required"), F.lit(1).alias("depth")))]
-    frontier = pieces[0]
-    depth = 1
-    while depth < max_rounds:
-        depth += 1
-        step = (
-            frontier.select("source", "course", F.col("required").alias("mid"))
+    e = cut(edges.select("source", F.col("course").alias("mid"), F.col("required").alias("to")).distinct())
+    walks = [(broadcast_if_small(e), 1)]
+    w = e
+    for k in range(2, stride + 1):
+        w = cut(
+            w.select("source", F.col("mid").alias("a"), F.col("to").alias("mid"))
             .join(e, ["source", "mid"])
-            .select("source", "course", F.col("to").alias("required"))
+            .select("source", F.col("a").alias("mid"), "to")
             .distinct()
         )
-        seen = pieces[0].select("source", "course", "required")
-        for p in pieces[1:]:
-            seen = seen.unionByName(p.select("source", "course", "required"))
-        new = cut(step.join(seen, ["source", "course", "required"], "left_anti").withColumn("depth", F.lit(depth)))
+        walks.append((broadcast_if_small(w), k))
+
+    def expand(frontier: DataFrame) -> DataFrame:
+        steps = None
+        for walk, k in walks:
+            s = (
+                frontier.select("source", "course", F.col("required").alias("mid"), "depth")
+                .join(walk, ["source", "mid"])
+                .select("source", "course", F.col("to").alias("required"), (F.col("depth") + k).alias("depth"))
+            )
+            steps = s if steps is None else steps.unionByName(s)
+        return steps.groupBy("source", "course", "required").agg(F.min("depth").alias("depth"))
+
+    # Round 1 starts from every course standing at itself with depth 0.
+    first = e.select("source", F.col("mid").alias("course")).distinct().select(
+        "source", "course", F.col("course").alias("required"), F.lit(0).alias("depth")
+    )
+    pieces: list[DataFrame] = []
+    seen = None
+    frontier = first
+    rounds = 0
+    while rounds < max_rounds:
+        rounds += 1
+        found = expand(frontier)
+        if seen is not None:
+            found = found.join(seen, ["source", "course", "required"], "left_anti")
+        new = cut(found.withColumn("depth", F.col("depth").cast("int")))
         if new.isEmpty():
             break
         pieces.append(new)
+        piece = new.select("source", "course", "required")
+        seen = piece if seen is None else seen.unionByName(piece)
         frontier = new
-    out = pieces[0]
+    out = pieces[0] if pieces else edges.sparkSession.createDataFrame([], "source string, course string, required string, depth int")
     for p in pieces[1:]:
         out = out.unionByName(p)
     return out
