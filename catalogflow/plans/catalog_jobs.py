@@ -9,9 +9,17 @@ with the same columns (another institution, a stream's micro-batch).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalogflow.operators import courses as C
+from catalogflow.operators import golden as G
+from catalogflow.operators import history as H
+from catalogflow.operators import programs as P
+from catalogflow.operators import reports as RP
+from catalogflow.operators import rules as R
+from catalogflow.operators import selection as SEL
+from catalogflow.operators import structure as S
+from catalogflow.session import checkpointer
+from catalogflow.sources import pages as PG
 from catalogflow.sources.tables import read_table
 
 
@@ -74,10 +82,6 @@ def typed_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- rule trees ------------------------------------------------------------
 
-from catalogflow.functions import trees as TR  # noqa: E402
-from catalogflow.operators import rules as R  # noqa: E402
-from catalogflow.operators import structure as S  # noqa: E402
-from catalogflow.session import checkpointer  # noqa: E402
 
 _NODE_OUT = ("path", "n_children", "type", "courses", "course", "count", "credits", "percentage", "program", "description", "value")
 
@@ -185,9 +189,6 @@ def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- golden dataset --------------------------------------------------------
 
-from catalogflow.operators import golden as G  # noqa: E402
-from catalogflow.operators import selection as SEL  # noqa: E402
-
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.dedupe_by_key(_golden(spark, data_dir))
@@ -282,9 +283,6 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- history and reports ---------------------------------------------------
 
-from catalogflow.operators import history as H  # noqa: E402
-from catalogflow.operators import reports as RP  # noqa: E402
-
 
 def course_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.course_change_log(_clean(spark, data_dir))
@@ -344,8 +342,6 @@ def validate_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- programs --------------------------------------------------------------
 
-from catalogflow.operators import programs as P  # noqa: E402
-
 
 def _calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "program_calendars")
@@ -387,8 +383,6 @@ def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stored pages ----------------------------------------------------------
 
-from catalogflow.sources import pages as PG  # noqa: E402
-
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     PG.limit_arrow_batches(spark)
