@@ -8,7 +8,10 @@ with the same columns (another institution, a stream's micro-batch).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalogflow.operators import courses as C
 from catalogflow.operators import golden as G
@@ -18,15 +21,24 @@ from catalogflow.operators import reports as RP
 from catalogflow.operators import rules as R
 from catalogflow.operators import selection as SEL
 from catalogflow.operators import structure as S
-from catalogflow.session import checkpointer
+from catalogflow.session import checkpointer, work_path
 from catalogflow.sources import pages as PG
 from catalogflow.sources.tables import read_table
 
 
+log = logging.getLogger("catalogflow")
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _report(name: str, summary: DataFrame) -> None:
+    """Log a small report (one row per source or reason, so bounded)."""
+    for row in summary.collect():
+        log.info("%s: %s", name, row.asDict())
+
+
 # ---- courses ---------------------------------------------------------------
 
 
@@ -111,8 +123,15 @@ def validate_rules_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.quarantine(_golden(spark, data_dir), "record_no", "prerequisites")
-
+    """Status per curated tree; the quarantined rows are appended with their
+    reason to a reject table and the run continues with the valid rows."""
+    golden = _golden(spark, data_dir)
+    status = R.quarantine(golden, "record_no", "prerequisites")
+    _valid, rejects = R.split_quarantine(golden, "record_no", "prerequisites")
+    rejects.join(golden.select("record_no", "source", "prerequisites"), "record_no").write.mode("append").parquet(
+        work_path(spark, "quarantine")
+    )
+    return status
 
 def simplify_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.simplify_rules(_golden(spark, data_dir), "record_no", "prerequisites").select("record_no", *_NODE_OUT)
@@ -145,8 +164,11 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.token_budget(S.render_prompts(S.requisite_texts(_clean(spark, data_dir))))
-
+    """Token estimate per prompt; reports how many prompts are flagged and
+    the largest share of the context window."""
+    budget = S.token_budget(S.render_prompts(S.requisite_texts(_clean(spark, data_dir))))
+    _report("token_budget", S.token_budget_report(budget))
+    return budget
 
 def approx_prompt_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.prompt_token_quantiles(_clean(spark, data_dir))
@@ -207,23 +229,32 @@ def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def golden_dataset_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged, _counts = G.golden_dataset_update(_golden(spark, data_dir))
-    return merged
-
+    """Merge every incoming batch into base (insert mode), write the merged
+    dataset partitioned by source, and report the counters per source."""
+    merged, counts = G.golden_dataset_update(_golden(spark, data_dir))
+    path = work_path(spark, "golden_dataset")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(path)
+    _report("golden_dataset_update", counts)
+    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.chat_examples(_golden(spark, data_dir))
-
+    """Chat-style examples, also written as JSON Lines."""
+    examples = G.chat_examples(_golden(spark, data_dir))
+    examples.select(F.to_json(F.struct("messages")).alias("value")).write.text(work_path(spark, "chat_examples"))
+    return examples
 
 def instruction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.instruction_examples(_golden(spark, data_dir))
 
 
 def training_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples, _skipped = G.training_rows(_golden(spark, data_dir))
+    """Write the fine-tuning file (one JSON line per example) and report the
+    skipped records per reason."""
+    examples, skipped = G.training_rows(_golden(spark, data_dir))
+    G.write_training_file(examples, work_path(spark, "training_file"))
+    _report("training_file_export skipped", skipped.groupBy("reason").count())
     return examples
 
-
 def attach_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.attach_golden(_clean(spark, data_dir), _golden(spark, data_dir))
 
@@ -231,8 +262,6 @@ def attach_golden(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append base then each batch to a results table under the shared work
     folder, and read the table back."""
-    from catalogflow.session import work_path
-
     path = work_path(spark, "append_results")
     tagged = G.append_batches(_golden(spark, data_dir))
     G.append_results(tagged, path)
@@ -293,22 +322,28 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_courses_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.load_courses_upsert(_clean(spark, data_dir))
-
+    """The current course table after every run, written partitioned by source."""
+    current = H.load_courses_upsert(_clean(spark, data_dir))
+    path = work_path(spark, "current_courses")
+    current.write.partitionBy("source").parquet(path)
+    return spark.read.schema(current.schema).parquet(path).select(*current.columns)
 
 def load_programs_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.load_programs_history(_t(spark, data_dir, "program_calendars"))
-
+    """The program version history, written partitioned by source."""
+    history = H.load_programs_history(_t(spark, data_dir, "program_calendars"))
+    path = work_path(spark, "program_history")
+    history.write.partitionBy("source").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.raw_audit(_t(spark, data_dir, "course_records"))
-
+    """Audit rows, appended to the audit table (never rewritten)."""
+    audit = H.raw_audit(_t(spark, data_dir, "course_records"))
+    H.write_audit(audit, work_path(spark, "raw_audit"))
+    return audit
 
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each source's latest run into a source-partitioned folder with
     dynamic partition overwrite, then read the folder back."""
-    from catalogflow.session import work_path
-
     path = work_path(spark, "snapshots")
     cols = ["source", "run_id", "subject_text", "ordinal", "heading", "code", "requisites"]
     H.write_snapshot(H.latest_run_rows(_t(spark, data_dir, "course_records").select(*cols)), path)
@@ -372,9 +407,12 @@ def electives_and_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFrame:
-    programs, _quarantined = P.universal_programs(_calendars(spark, data_dir), _t(spark, data_dir, "program_tiles"))
-    return programs
-
+    """Universal program records, written with their quarantine table."""
+    programs, quarantined = P.universal_programs(_calendars(spark, data_dir), _t(spark, data_dir, "program_tiles"))
+    root = work_path(spark, "universal_programs")
+    programs.write.partitionBy("source").parquet(root + "/programs")
+    quarantined.write.partitionBy("source").parquet(root + "/quarantine")
+    return spark.read.schema(programs.schema).parquet(root + "/programs").select(*programs.columns)
 
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
@@ -416,8 +454,6 @@ def extract_program_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract clean course rows from the stored search pages and write each
     (source, run) snapshot, replacing earlier snapshots of the same run."""
-    from catalogflow.session import work_path
-
     courses = PG.extract_course_catalog(_pages(spark, data_dir))
     path = work_path(spark, "course_catalog")
     (
@@ -426,27 +462,62 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("source", "run_id")
         .parquet(path)
     )
-    return spark.read.schema(courses.schema).parquet(path).select(*courses.columns)
+    written = spark.read.schema(courses.schema).parquet(path).select(*courses.columns)
+    _report("extract_course_catalog", PG.page_counts(_pages(spark, data_dir), written))
+    return written
 
 
 # ---- universal records and structuring runs --------------------------------
 
 
 def transform_courses_universal(spark: SparkSession, data_dir: str) -> DataFrame:
-    courses, _quarantined = S.universal_courses(_clean(spark, data_dir), _replies(spark, data_dir))
-    return courses
-
+    """Universal course records keyed on (source, courseId), written with
+    their quarantine table; rows in, conformed and quarantined are reported
+    per source."""
+    clean = _clean(spark, data_dir)
+    courses, quarantined = S.universal_courses(clean, _replies(spark, data_dir))
+    root = work_path(spark, "universal_courses")
+    courses.write.partitionBy("source").parquet(root + "/courses")
+    quarantined.write.partitionBy("source").parquet(root + "/quarantine")
+    written = spark.read.schema(courses.schema).parquet(root + "/courses").select(*courses.columns)
+    rejected = spark.read.schema(quarantined.schema).parquet(root + "/quarantine")
+    counts = (
+        clean.select("source", "code").distinct().groupBy("source").agg(F.count("*").alias("rows_in"))
+        .join(written.groupBy("source").agg(F.count("*").alias("conformed")), "source", "left")
+        .join(rejected.groupBy("source").agg(F.count("*").alias("quarantined")), "source", "left")
+        .na.fill(0)
+    )
+    _report("transform_courses_universal", counts)
+    return written
 
 def attach_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.attach_restrictions(_clean(spark, data_dir), _replies(spark, data_dir))
 
 
 def golden_batch_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
-    structured, _failed, _skipped = S.golden_batch_rows(
-        _requisite_rows(spark, data_dir), _t(spark, data_dir, "processing_ledger"), _replies(spark, data_dir)
+    """Structure the pending requisite rows batch by batch (batches of 12 per
+    source), append the structured rows to the golden results, append
+    processed and failed keys to the ledger and record rows left empty by
+    cleaning as skipped.  Trees come from the recorded replies, so no model
+    is called here and no rate limit applies; a live model run goes through
+    operators.inference.batch_inference first."""
+    rows = _requisite_rows(spark, data_dir)
+    ledger = _t(spark, data_dir, "processing_ledger")
+    structured, failed, skipped = S.golden_batch_rows(rows, ledger, _replies(spark, data_dir))
+    batches = SEL.assign_batches(SEL.has_requisites(SEL.pending_rows(rows, ledger))).select("row_no", "batch_no")
+    root = work_path(spark, "golden_batch")
+    tagged = structured.join(batches, "row_no", "left")
+    tagged.write.mode("append").partitionBy("source").parquet(root + "/results")
+    results = spark.read.schema(tagged.schema).parquet(root + "/results")
+    done = results.select("source", F.col("course_code"), F.lit("processed").alias("ledger"))
+    failed_keys = failed.join(results.select("source", "course_code"), ["source", "course_code"], "left_anti").select(
+        "source", "course_code", F.lit("failed").alias("ledger")
     )
-    return structured
-
+    done.unionByName(failed_keys).distinct().withColumn("logged_at", F.localtimestamp()).write.mode("append").parquet(
+        root + "/ledger"
+    )
+    skipped.write.mode("append").parquet(root + "/skipped")
+    return results.select(*structured.columns)
 
 def requisite_tree_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out evaluation of the shape model learned from curated pairs."""
@@ -465,6 +536,4 @@ def connector_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All institutions: extract, conform and load, written under the shared
     work folder; returns rows written per source and table."""
     from catalogflow.plans.connector import etl_run
-    from catalogflow.session import work_path
-
     return etl_run(spark, data_dir, work_path(spark, "connector_run"))
