@@ -70,11 +70,19 @@ def last_two_runs(records: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(clean: DataFrame) -> DataFrame:
-    bounds = last_two_runs(clean)
-    runs = per_run(clean).join(broadcast_if_small(bounds), "source")
-    new = runs.filter(F.col("run_id") == F.col("r2")).select("source", "code", F.col("c").alias("n"))
-    old = runs.filter(F.col("run_id") == F.col("r1")).select("source", "code", F.col("c").alias("o"))
-    j = new.join(old, ["source", "code"], "full")
+    """Courses added, removed, changed and unchanged between each source's
+    last two runs.  Rows are cut to those two runs (a broadcast semi-join on
+    the per-source bounds), then one keyed aggregation takes, per course,
+    the newest row of each run (max_by ignores rows whose ordering is null)."""
+    bounds = broadcast_if_small(last_two_runs(clean))
+    two = bounds.select("source", F.explode(F.array_compact(F.array("r2", "r1"))).alias("run_id"))
+    recent = clean.join(broadcast_if_small(two), ["source", "run_id"], "left_semi").join(bounds, "source")
+    content = F.struct(*CONTENT_FIELDS)
+
+    def newest_of(run: str) -> Column:
+        return F.max_by(content, F.when(F.col("run_id") == F.col(run), F.col("ingested_at")))
+
+    j = recent.groupBy("source", "code").agg(newest_of("r2").alias("n"), newest_of("r1").alias("o"))
     status = (
         F.when(F.col("o").isNull(), "added")
         .when(F.col("n").isNull(), "removed")
