@@ -537,3 +537,21 @@ def connector_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     work folder; returns rows written per source and table."""
     from catalogflow.plans.connector import etl_run
     return etl_run(spark, data_dir, work_path(spark, "connector_run"))
+
+
+def upsert_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load: the current course table built from every run but
+    each source's latest, then that latest run merged in by (source, code).
+    The result equals loading all runs at once."""
+    clean = _clean(spark, data_dir)
+    latest_run = clean.groupBy("source").agg(F.max("run_id").alias("_last"))
+    tagged = clean.join(latest_run, "source")
+    earlier = tagged.filter(F.col("run_id") < F.col("_last")).drop("_last")
+    newest = tagged.filter(F.col("run_id") == F.col("_last")).drop("_last")
+    current = H.load_courses_upsert(earlier).join(
+        earlier.groupBy("source", "code").agg(
+            F.max_by(F.col("ingested_at"), F.struct("run_id", "ingested_at")).alias("last_ingested_at")
+        ),
+        ["source", "code"],
+    )
+    return H.upsert_courses(current, newest).drop("last_ingested_at")

@@ -40,3 +40,10 @@ def test_job_matches_reference_sql(spark, data_root, name):
     got = _rows(tuple(r) for r in got_df.collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_incremental_upsert_equals_full_load(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    full = catalog_jobs.load_courses_upsert(spark, sf)
+    inc = catalog_jobs.upsert_latest_run(spark, sf).select(*full.columns)
+    assert _rows(tuple(r) for r in inc.collect()) == _rows(tuple(r) for r in full.collect())
