@@ -529,3 +529,29 @@ def golden_batch_rows(rows: DataFrame, ledger: DataFrame, replies: DataFrame) ->
     )
     failed = j.filter(~ok).select("row_no", "source", "course_code")
     return structured, failed, skipped
+
+
+def program_prerequisite_gaps(program_courses: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """Per program: its sequence courses, how many have prerequisites, the
+    deepest shortest prerequisite chain below any of them, and how many
+    distinct directly required courses are not in the program's sequence.
+
+    program_courses: (source, program_url, course_code); edges and closure
+    as from prerequisite_edges and prerequisite_closure.  All joins are on
+    (source, course) keys; nothing is collected per institution.
+    """
+    pc = program_courses.select("source", "program_url", F.col("course_code").alias("course"))
+    direct = pc.join(edges.select("source", "course", "required").distinct(), ["source", "course"])
+    inside = pc.select("source", "program_url", F.col("course").alias("required"), F.lit(True).alias("_in"))
+    outside = direct.join(inside, ["source", "program_url", "required"], "left").filter(F.col("_in").isNull())
+    depth = pc.join(closure.groupBy("source", "course").agg(F.max("depth").alias("chain")), ["source", "course"], "left")
+    per_program = depth.groupBy("source", "program_url").agg(
+        F.count("*").alias("courses"),
+        F.count_if(F.col("chain").isNotNull()).alias("with_prerequisites"),
+        F.coalesce(F.max("chain"), F.lit(0)).alias("deepest_chain"),
+    )
+    gaps = outside.groupBy("source", "program_url").agg(F.countDistinct("required").alias("required_outside"))
+    return per_program.join(gaps, ["source", "program_url"], "left").select(
+        "source", "program_url", "courses", "with_prerequisites", "deepest_chain",
+        F.coalesce("required_outside", F.lit(0)).cast("long").alias("required_outside"),
+    )

@@ -555,3 +555,12 @@ def upsert_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ["source", "code"],
     )
     return H.upsert_courses(current, newest).drop("last_ingested_at")
+
+
+def program_prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per program: prerequisite depth of its courses and required courses
+    outside its own sequence."""
+    clean = _clean(spark, data_dir)
+    edges = S.prerequisite_edges(clean, _replies(spark, data_dir))
+    closure = S.prerequisite_closure(edges, checkpointer(spark))
+    return S.program_prerequisite_gaps(P.program_courses(_calendars(spark, data_dir)), edges, closure)
