@@ -438,11 +438,16 @@ def structuring_coverage(clean: DataFrame, replies: DataFrame) -> DataFrame:
     return agg.select("source", "texts", resolved.alias("resolved"), "failed", (resolved / F.col("texts")).alias("share"))
 
 
-def approx_distinct_texts(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct stripped requisites per source and
-    run: one aggregation with fixed-size sketches, no shuffle of the texts."""
+def approx_distinct_texts(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct stripped requisites per source and run, with a
+    DataSketches HLL sketch (2^lg_k slots): one aggregation of fixed-size,
+    mergeable sketches, so no distinct texts are shuffled.  Small groups are
+    counted exactly (the sketch keeps exact coupon lists until they fill).
+    Values are prefixed because the sketch skips empty strings, and '' is a
+    value here; null requisites are not counted."""
+    value = F.concat(F.lit("v:"), T.strip("requisites"))
     return records.groupBy("source", "run_id").agg(
-        F.approx_count_distinct(T.strip("requisites"), rsd).cast("double").alias("distinct_texts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias("distinct_texts"),
         F.count("*").alias("rows"),
     )
 

@@ -60,3 +60,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     first, second = results[:3], results[3:]
     assert first == second
+
+
+def test_distinct_text_estimate_within_tolerance(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from catalogflow.functions import text as T
+    from catalogflow.operators.structure import approx_distinct_texts
+
+    # Made-up rows: '', padded copies, null and case variants.
+    odd = spark.createDataFrame(
+        [("s", 1, ""), ("s", 1, " A "), ("s", 1, "A"), ("s", 1, None), ("s", 1, "a"), ("s", 2, None)],
+        "source string, run_id long, requisites string",
+    )
+    got = {(r["source"], r["run_id"]): (r["distinct_texts"], r["rows"]) for r in approx_distinct_texts(odd).collect()}
+    assert got == {("s", 1): (3.0, 5), ("s", 2): (0.0, 1)}
+    records = spark.read.parquet(os.path.join(data_root, "sf0.01", "course_records.parquet"))
+    est = approx_distinct_texts(records)
+    exact = records.groupBy("source", "run_id").agg(F.countDistinct(T.strip("requisites")).alias("x"))
+    for r in est.join(exact, ["source", "run_id"]).collect():
+        x = r["x"]
+        tol = 0 if x < 100 else max(5, 0.05 * x)
+        assert abs(r["distinct_texts"] - x) <= tol
