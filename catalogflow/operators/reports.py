@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text as T
+from catalogflow.functions.ranking import ranked
 from catalogflow.operators import courses as C
 
 SEATS_FORMAT = r"^\d+ / \d+$"
@@ -111,3 +112,28 @@ def validate_programs(tiles: DataFrame) -> DataFrame:
         )
     )
     return tiles.select("tile_id", "source", F.explode(rules).alias("rule"))
+
+
+def stale_subjects(links: DataFrame, clean: DataFrame) -> DataFrame:
+    """Subjects still listed on an institution's subject index whose courses
+    are missing from its latest run: the last run that had courses for the
+    subject and how many runs have passed since.  Listed subjects never seen
+    with courses are included with a null last run.  Run counts come from
+    each run's rank within its source, so no subject is paired with runs."""
+    listed = links.select("source", T.strip("text").alias("subject_text")).filter(F.col("subject_text") != "").distinct()
+    per_subject = clean.groupBy("source", "subject_text").agg(F.max("run_id").alias("last_run_with_courses"))
+    runs = ranked(clean.select("source", "run_id").distinct(), ["source"], ["run_id"], out="run_rank")
+    latest = runs.groupBy("source").agg(F.max("run_id").alias("latest_run"), F.max("run_rank").alias("latest_rank"))
+    j = (
+        listed.join(latest, "source")
+        .join(per_subject, ["source", "subject_text"], "left")
+        .join(runs.select("source", F.col("run_id").alias("last_run_with_courses"), "run_rank"), ["source", "last_run_with_courses"], "left")
+    )
+    stale = j.filter(F.col("last_run_with_courses").isNull() | (F.col("last_run_with_courses") < F.col("latest_run")))
+    return stale.select(
+        "source",
+        "subject_text",
+        "last_run_with_courses",
+        "latest_run",
+        (F.col("latest_rank") - F.coalesce(F.col("run_rank"), F.lit(-1))).alias("runs_without_courses"),
+    )

@@ -564,3 +564,8 @@ def program_prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = S.prerequisite_edges(clean, _replies(spark, data_dir))
     closure = S.prerequisite_closure(edges, checkpointer(spark))
     return S.program_prerequisite_gaps(P.program_courses(_calendars(spark, data_dir)), edges, closure)
+
+
+def stale_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed subjects whose courses are missing from the latest run."""
+    return RP.stale_subjects(_t(spark, data_dir, "subject_links"), _clean(spark, data_dir))
