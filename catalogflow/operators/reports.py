@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text as T
@@ -137,3 +137,32 @@ def stale_subjects(links: DataFrame, clean: DataFrame) -> DataFrame:
         "latest_run",
         (F.col("latest_rank") - F.coalesce(F.col("run_rank"), F.lit(-1))).alias("runs_without_courses"),
     )
+
+
+def catalog_growth(clean: DataFrame) -> DataFrame:
+    """Per institution and run: courses listed, and courses added and removed
+    against the previous run.  A course's appearances are ranked by run
+    (a window per course, bounded by the number of runs); a gap before an
+    appearance is an addition, a gap after one is a removal in the next run."""
+    present = clean.select("source", "code", "run_id").distinct()
+    runs = ranked(present.select("source", "run_id").distinct(), ["source"], ["run_id"], out="run_rank")
+    p = present.join(runs, ["source", "run_id"])
+    w = Window.partitionBy("source", "code").orderBy("run_rank")
+    p = p.withColumn("prev_rank", F.lag("run_rank").over(w)).withColumn("next_rank", F.lead("run_rank").over(w))
+    added = p.filter(F.col("prev_rank").isNull() | (F.col("prev_rank") < F.col("run_rank") - 1)).groupBy(
+        "source", "run_rank"
+    ).agg(F.count("*").alias("added"))
+    removed = (
+        p.filter(F.col("next_rank").isNull() | (F.col("next_rank") > F.col("run_rank") + 1))
+        .select("source", (F.col("run_rank") + 1).alias("run_rank"))
+        .groupBy("source", "run_rank")
+        .agg(F.count("*").alias("removed"))
+    )
+    listed = p.groupBy("source", "run_rank").agg(F.count("*").alias("courses"))
+    out = runs.join(listed, ["source", "run_rank"], "left").join(added, ["source", "run_rank"], "left").join(
+        removed, ["source", "run_rank"], "left"
+    )
+    return out.select(
+        "source", "run_id", F.coalesce("courses", F.lit(0)).alias("courses"),
+        F.coalesce("added", F.lit(0)).alias("added"), F.coalesce("removed", F.lit(0)).alias("removed"),
+    )

@@ -569,3 +569,8 @@ def program_prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed subjects whose courses are missing from the latest run."""
     return RP.stale_subjects(_t(spark, data_dir, "subject_links"), _clean(spark, data_dir))
+
+
+def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses listed, added and removed per institution and run."""
+    return RP.catalog_growth(_clean(spark, data_dir))

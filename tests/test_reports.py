@@ -17,3 +17,11 @@ def test_stale_subjects(spark):
     got = {r["subject_text"]: (r["last_run_with_courses"], r["latest_run"], r["runs_without_courses"])
            for r in RP.stale_subjects(links, C.clean_courses(records)).collect()}
     assert got == {"History": (2, 4, 2), "Math": (None, 4, 4)}
+
+
+def test_catalog_growth(spark):
+    # Made-up presence: A in runs 1,2,3; B in 1 and 3; C in 3 only.
+    rows = [("s", r, c) for c, rs in {"A": (1, 2, 3), "B": (1, 3), "C": (3,)}.items() for r in rs]
+    df = spark.createDataFrame(rows, "source string, run_id long, code string")
+    got = {r["run_id"]: (r["courses"], r["added"], r["removed"]) for r in RP.catalog_growth(df).collect()}
+    assert got == {1: (2, 2, 0), 2: (1, 0, 1), 3: (3, 2, 0)}
