@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions larger than this many rows are joined by shuffle instead of
-# being broadcast to every executor.
+# A side is broadcast only when it has at most this many rows and about
+# this many bytes (measured as its JSON text); otherwise the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def build_session(app_name: str = "catalogflow", master: str | None = None) -> SparkSession:
@@ -52,11 +53,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", *parts, uuid.uuid4().hex)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; else leave the
-    join to a shuffle (sort-merge or shuffled hash)."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+def broadcast_if_small(
+    df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Hint a broadcast only when the side is proven small: one aggregation
+    counts its rows and the length of its rows as JSON text.  Above either
+    bound the join is left to a shuffle (sort-merge or shuffled hash)."""
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("bytes"),
+    ).first()
+    return F.broadcast(df) if stats["n"] <= limit and stats["bytes"] <= byte_limit else df
 
 
 def checkpointer(spark: SparkSession):
