@@ -16,11 +16,12 @@ WS_CLASS = r"[\s\x1c-\x1f]"
 _STRIP = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+\z"
 _WS_RUN = r"(?U)" + WS_CLASS + r"+"
 
-# Catalog patterns, in Java regex syntax.
+# Catalog patterns, in Java regex syntax.  (?dU) gives them Python's
+# meaning: Unicode classes, and only a line feed ends a line.
 # SUBJECT: subject display text, "Name" or "Name (Specialization)".
-SUBJECT = r"^(.+?)(?: \((.+)\))?$"
+SUBJECT = r"(?dU)^(.+?)(?: \((.+)\))?$"
 # HEADING: course heading "CODE Title (0.50 Credits)".
-HEADING = r"^(\S+)\s+(.+?) \(([\d.]+ .*?)\)$"
+HEADING = r"(?dU)^(\S+)\s+(.+?) \(([\d.]+ .*?)\)$"
 # NUMBER: first number in a credit text.
 NUMBER = r"\d+\.?\d*"
 # CODE: a course code as cited in restriction text.
