@@ -183,9 +183,22 @@ def load_programs_history(calendars: DataFrame) -> DataFrame:
     )
 
 
+def iso_text(ts: Column) -> Column:
+    """ISO-8601 text of a timestamp: seconds, plus microseconds only when
+    they are not zero (2024-01-22T07:45:00, 2024-01-22T07:45:00.250000)."""
+    micros = F.date_format(ts, "SSSSSS")
+    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+
+
 def raw_audit(records: DataFrame) -> DataFrame:
-    """Every row as received, as a JSON payload (nulls kept) with its hash."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in records.columns]), {"ignoreNullFields": "false"})
+    """Every row as received, as a JSON payload (nulls kept, timestamps as
+    ISO text) with its hash."""
+    cols = [
+        iso_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("timestamp", "timestamp_ntz") else F.col(f.name)
+        for f in records.schema.fields
+    ]
+    payload = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     return records.select(
         "source", "run_id", T.strip("code").alias("course_key"), payload.alias("payload")
     ).withColumn("payload_hash", F.sha2("payload", 256))
