@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it has at most this many rows and about
-# this many bytes (measured as its JSON text); otherwise the join shuffles.
+# this many bytes (measured as the text length of its values); otherwise the
+# join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
@@ -57,12 +58,10 @@ def broadcast_if_small(
     df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
     """Hint a broadcast only when the side is proven small: one aggregation
-    counts its rows and the length of its rows as JSON text.  Above either
-    bound the join is left to a shuffle (sort-merge or shuffled hash)."""
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("bytes"),
-    ).first()
+    counts its rows and the text length of its values.  Above either bound
+    the join is left to a shuffle (sort-merge or shuffled hash)."""
+    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
     return F.broadcast(df) if stats["n"] <= limit and stats["bytes"] <= byte_limit else df
 
 
