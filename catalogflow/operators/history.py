@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text as T
-from catalogflow.session import broadcast_if_small
+from catalogflow.session import broadcast_if_small, is_small
 
 # Fields whose change between runs counts as a content change, in order.
 CONTENT_FIELDS = (
@@ -74,9 +74,13 @@ def snapshot_diff(clean: DataFrame) -> DataFrame:
     last two runs.  Rows are cut to those two runs (a broadcast semi-join on
     the per-source bounds), then one keyed aggregation takes, per course,
     the newest row of each run (max_by ignores rows whose ordering is null)."""
-    bounds = broadcast_if_small(last_two_runs(clean))
+    bounds = last_two_runs(clean)
+    small = is_small(bounds)
     two = bounds.select("source", F.explode(F.array_compact(F.array("r2", "r1"))).alias("run_id"))
-    recent = clean.join(broadcast_if_small(two), ["source", "run_id"], "left_semi").join(bounds, "source")
+    if small:
+        # two has at most twice the rows of bounds, so the same bound holds.
+        bounds, two = F.broadcast(bounds), F.broadcast(two)
+    recent = clean.join(two, ["source", "run_id"], "left_semi").join(bounds, "source")
     content = F.struct(*CONTENT_FIELDS)
 
     def newest_of(run: str) -> Column:

@@ -455,10 +455,10 @@ def approx_distinct_texts(records: DataFrame, lg_k: int = 14) -> DataFrame:
 # ---- universal course record and curated attachments ----------------------
 
 
-def universal_courses(clean: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(courses, quarantine): each course's latest clean listing conformed to
-    the universal course record.  A row with null credits, an empty title or
-    a level outside 0..9000 goes to quarantine with its first violation."""
+def universal_course_rows(clean: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each course's latest clean listing conformed to the universal course
+    record, with `violation`: null for a valid row, else its first failed
+    rule (null credits, empty title, level outside 0..9000)."""
     latest = C.latest_courses(
         clean, columns=("name", "description", "credits", "offerings", "restrictions", "departments", "requisites")
     )
@@ -485,7 +485,12 @@ def universal_courses(clean: DataFrame, replies: DataFrame) -> tuple[DataFrame,
         .when(F.col("title") == "", "required:title")
         .when(F.col("level").isNotNull() & ((F.col("level") < 0) | (F.col("level") > 9000)), "range:level")
     )
-    tagged = out.withColumn("violation", violation)
+    return out.withColumn("violation", violation)
+
+
+def universal_courses(clean: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(courses, quarantine) from universal_course_rows."""
+    tagged = universal_course_rows(clean, replies)
     return (
         tagged.filter(F.col("violation").isNull()).drop("violation"),
         tagged.filter(F.col("violation").isNotNull()).select("source", F.col("courseId").alias("code"), "violation"),

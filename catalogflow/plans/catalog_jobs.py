@@ -133,6 +133,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return status
 
+
 def simplify_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.simplify_rules(_golden(spark, data_dir), "record_no", "prerequisites").select("record_no", *_NODE_OUT)
 
@@ -170,6 +171,7 @@ def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     _report("token_budget", S.token_budget_report(budget))
     return budget
 
+
 def approx_prompt_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.prompt_token_quantiles(_clean(spark, data_dir))
 
@@ -237,12 +239,14 @@ def golden_dataset_update(spark: SparkSession, data_dir: str) -> DataFrame:
     _report("golden_dataset_update", counts)
     return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
+
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat-style examples, also written as JSON Lines."""
     examples = G.chat_examples(_golden(spark, data_dir))
     examples.select(F.to_json(F.struct("messages")).alias("value")).write.text(work_path(spark, "chat_examples"))
     return examples
 
+
 def instruction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.instruction_examples(_golden(spark, data_dir))
 
@@ -255,6 +259,7 @@ def training_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     _report("training_file_export skipped", skipped.groupBy("reason").count())
     return examples
 
+
 def attach_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.attach_golden(_clean(spark, data_dir), _golden(spark, data_dir))
 
@@ -328,6 +333,7 @@ def load_courses_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current.write.partitionBy("source").parquet(path)
     return spark.read.schema(current.schema).parquet(path).select(*current.columns)
 
+
 def load_programs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program version history, written partitioned by source."""
     history = H.load_programs_history(_t(spark, data_dir, "program_calendars"))
@@ -335,12 +341,14 @@ def load_programs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.write.partitionBy("source").parquet(path)
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
+
 def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows, appended to the audit table (never rewritten)."""
     audit = H.raw_audit(_t(spark, data_dir, "course_records"))
     H.write_audit(audit, work_path(spark, "raw_audit"))
     return audit
 
+
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each source's latest run into a source-partitioned folder with
     dynamic partition overwrite, then read the folder back."""
@@ -414,6 +422,7 @@ def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFram
     quarantined.write.partitionBy("source").parquet(root + "/quarantine")
     return spark.read.schema(programs.schema).parquet(root + "/programs").select(*programs.columns)
 
+
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
     return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir), columns=("requisites",)), _replies(spark, data_dir))
@@ -473,22 +482,25 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_courses_universal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Universal course records keyed on (source, courseId), written with
     their quarantine table; rows in, conformed and quarantined are reported
-    per source."""
+    per source.  The conformed rows are computed once and written with
+    their violation, then split into the two tables."""
     clean = _clean(spark, data_dir)
-    courses, quarantined = S.universal_courses(clean, _replies(spark, data_dir))
+    tagged = S.universal_course_rows(clean, _replies(spark, data_dir))
     root = work_path(spark, "universal_courses")
+    tagged.write.partitionBy("source").parquet(root + "/tagged")
+    rows = spark.read.schema(tagged.schema).parquet(root + "/tagged")
+    courses = rows.filter(F.col("violation").isNull()).drop("violation").select(*[c for c in tagged.columns if c != "violation"])
+    quarantined = rows.filter(F.col("violation").isNotNull()).select("source", F.col("courseId").alias("code"), "violation")
     courses.write.partitionBy("source").parquet(root + "/courses")
     quarantined.write.partitionBy("source").parquet(root + "/quarantine")
-    written = spark.read.schema(courses.schema).parquet(root + "/courses").select(*courses.columns)
-    rejected = spark.read.schema(quarantined.schema).parquet(root + "/quarantine")
-    counts = (
-        clean.select("source", "code").distinct().groupBy("source").agg(F.count("*").alias("rows_in"))
-        .join(written.groupBy("source").agg(F.count("*").alias("conformed")), "source", "left")
-        .join(rejected.groupBy("source").agg(F.count("*").alias("quarantined")), "source", "left")
-        .na.fill(0)
+    counts = rows.groupBy("source").agg(
+        F.count("*").alias("rows_in"),
+        F.count_if(F.col("violation").isNull()).alias("conformed"),
+        F.count_if(F.col("violation").isNotNull()).alias("quarantined"),
     )
     _report("transform_courses_universal", counts)
-    return written
+    return spark.read.schema(courses.schema).parquet(root + "/courses").select(*courses.columns)
+
 
 def attach_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.attach_restrictions(_clean(spark, data_dir), _replies(spark, data_dir))
@@ -519,6 +531,7 @@ def golden_batch_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped.write.mode("append").parquet(root + "/skipped")
     return results.select(*structured.columns)
 
+
 def requisite_tree_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out evaluation of the shape model learned from curated pairs."""
     from catalogflow.operators import learner as L

@@ -54,15 +54,20 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", *parts, uuid.uuid4().hex)
 
 
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """One aggregation counts the rows and the text length of the values."""
+    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return stats["n"] <= limit and stats["bytes"] <= byte_limit
+
+
 def broadcast_if_small(
     df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
     """Hint a broadcast only when the side is proven small: one aggregation
     counts its rows and the text length of its values.  Above either bound
     the join is left to a shuffle (sort-merge or shuffled hash)."""
-    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
-    return F.broadcast(df) if stats["n"] <= limit and stats["bytes"] <= byte_limit else df
+    return F.broadcast(df) if is_small(df, limit, byte_limit) else df
 
 
 def checkpointer(spark: SparkSession):
