@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,10 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str, sources: list[str]
     replies = read_table(spark, data_dir, "model_replies")
 
     extracted = PG.extract_course_catalog(pages)
-    clean = C.clean_courses(records)
+    # Cleaned courses feed several outputs: keep them (memory, spilling to
+    # disk) so the scan and cleaning run once; a lost block is recomputed
+    # from the scan.
+    clean = C.clean_courses(records).persist(StorageLevel.MEMORY_AND_DISK)
     courses, course_rejects = S.universal_courses(clean, replies)
     programs, program_rejects = P.universal_programs(calendars, tiles)
     current = H.load_courses_upsert(clean)
@@ -109,4 +113,5 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str, sources: list[str]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
+    clean.unpersist()
     return out.select("source", "table", "rows")
