@@ -72,7 +72,9 @@ def program_catalog(pages: DataFrame) -> DataFrame:
 
 def etl_run(spark: SparkSession, data_dir: str, out_dir: str, sources: list[str] | None = None) -> DataFrame:
     """Run every stage for the selected sources, write the loaded tables and
-    return per-source counts."""
+    return per-source counts.  Universal course rows are computed once and
+    written with their violation, then split into the course table and
+    its quarantine."""
 
     def pick(df: DataFrame) -> DataFrame:
         return df if sources is None else df.filter(F.col("source").isin(sources))
@@ -86,7 +88,14 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str, sources: list[str]
 
     extracted = PG.extract_course_catalog(pages)
     clean = C.clean_courses(records)
-    courses, course_rejects = S.universal_courses(clean, replies)
+    tagged_path = os.path.join(out_dir, "_universal_course_rows")
+    tagged = S.universal_course_rows(clean, replies)
+    tagged.write.mode("overwrite").partitionBy("source").parquet(tagged_path)
+    tagged = spark.read.schema(tagged.schema).parquet(tagged_path)
+    courses = tagged.filter(F.col("violation").isNull()).drop("violation")
+    course_rejects = tagged.filter(F.col("violation").isNotNull()).select(
+        "source", F.col("courseId").alias("code"), "violation"
+    )
     programs, program_rejects = P.universal_programs(calendars, tiles)
     current = H.load_courses_upsert(clean)
     history = H.load_programs_history(calendars)
