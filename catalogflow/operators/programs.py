@@ -195,3 +195,21 @@ def program_courses(calendars: DataFrame) -> DataFrame:
         .filter(F.col("course_code").isNotNull())
         .distinct()
     )
+
+
+def program_credit_check(calendars: DataFrame) -> DataFrame:
+    """Per requirement tab with a stated total: the credits its term
+    sequence lists (course entries and elective slots) against that total.
+    Sums are exact to two decimals."""
+    r = requirement_tabs(calendars).filter(F.col("r.total_credits").isNotNull())
+    listed = F.aggregate(
+        F.flatten(F.transform(F.col("r.terms"), lambda t: F.transform(t["entries"], lambda e: e["credits"]))),
+        F.lit(0).cast("decimal(20,2)"),
+        lambda acc, c: (acc + F.coalesce(c, F.lit(0.0)).cast("decimal(20,2)")).cast("decimal(20,2)"),
+    )
+    out = r.select(
+        "source", "run_id", "calendar_url", "tab",
+        F.col("r.total_credits").alias("total_credits"),
+        listed.cast("double").alias("listed_credits"),
+    )
+    return out.withColumn("difference", F.round(F.col("listed_credits") - F.col("total_credits"), 2))

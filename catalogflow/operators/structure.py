@@ -565,3 +565,11 @@ def program_prerequisite_gaps(program_courses: DataFrame, edges: DataFrame, clos
         "source", "program_url", "courses", "with_prerequisites", "deepest_chain",
         F.coalesce("required_outside", F.lit(0)).cast("long").alias("required_outside"),
     )
+
+
+def prerequisite_cycles(closure: DataFrame) -> DataFrame:
+    """Courses that require themselves through their prerequisite chain,
+    with the length of the shortest such cycle."""
+    return closure.filter(F.col("course") == F.col("required")).select(
+        "source", "course", F.col("depth").alias("cycle_length")
+    )

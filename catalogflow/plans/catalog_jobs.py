@@ -587,3 +587,15 @@ def stale_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses listed, added and removed per institution and run."""
     return RP.catalog_growth(_clean(spark, data_dir))
+
+
+def prerequisite_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses whose prerequisite chain leads back to themselves."""
+    edges = S.prerequisite_edges(_clean(spark, data_dir), _replies(spark, data_dir))
+    return S.prerequisite_cycles(S.prerequisite_closure(edges, checkpointer(spark)))
+
+
+def program_credit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated total credits of each requirement tab against the credits its
+    term sequence lists."""
+    return P.program_credit_check(_calendars(spark, data_dir))

@@ -25,3 +25,28 @@ def test_catalog_growth(spark):
     df = spark.createDataFrame(rows, "source string, run_id long, code string")
     got = {r["run_id"]: (r["courses"], r["added"], r["removed"]) for r in RP.catalog_growth(df).collect()}
     assert got == {1: (2, 2, 0), 2: (1, 0, 1), 3: (3, 2, 0)}
+
+
+def test_prerequisite_cycles(spark):
+    from catalogflow.operators.structure import prerequisite_closure, prerequisite_cycles
+
+    # Made-up graph: A -> B -> C -> A is a cycle of three; D -> D a self-loop; E -> A enters the cycle.
+    edges = spark.createDataFrame(
+        [("s", "A", "B"), ("s", "B", "C"), ("s", "C", "A"), ("s", "D", "D"), ("s", "E", "A")],
+        "source string, course string, required string",
+    )
+    got = {r["course"]: r["cycle_length"] for r in prerequisite_cycles(prerequisite_closure(edges)).collect()}
+    assert got == {"A": 3, "B": 3, "C": 3, "D": 1}
+
+
+def test_program_credit_check(spark):
+    from catalogflow.operators.programs import program_credit_check
+
+    lines = ["Minor Requirements", "Intro", "Credit Summary", "(2.00 Total Credits)", "Core 1.50", "Course List",
+             "Year 1", "AA*1000 Intro 0.50", "0.75 electives 0.75", "Year 2", "BB*2000 Next 0.50"]
+    schema = ("source string, run_id long, fetched_at timestamp_ntz, name string, degree string, calendar_url string, "
+              "calendar_error string, tabs array<struct<tab:string,lines:array<string>,paragraphs:array<string>,"
+              "collapsibles:array<struct<header:string,content:string>>,error:string>>")
+    df = spark.createDataFrame([("s", 1, None, "P", "BSc", "u", None, [("Minor", lines, None, None, None)])], schema)
+    r = program_credit_check(df).first()
+    assert (r["total_credits"], r["listed_credits"], r["difference"]) == (2.0, 1.75, -0.25)
