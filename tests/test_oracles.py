@@ -9,7 +9,8 @@ import pytest
 from catalogflow.plans import catalog_jobs, oracles
 
 TABLES = (
-    "course_records", "requisite_rows", "processing_ledger", "golden_records", "departments", "model_replies", "subject_links"
+    "course_records", "requisite_rows", "processing_ledger", "golden_records", "departments", "model_replies", "subject_links",
+    "program_tiles",
 )
 
 
