@@ -57,12 +57,11 @@ def _most_frequent(counts: DataFrame, most: int, *group: str) -> DataFrame:
 
 def _log_frequencies(rows: pa.Table, languages: list[str]) -> dict[str, np.ndarray]:
     place = {name: i for i, name in enumerate(languages)}
-    totals = np.ones(len(languages))
     found: dict[str, np.ndarray] = {}
     for lang, term, n, total in zip(*(rows.column(c).to_pylist() for c in ("lang", "term", "n", "total")), strict=True):
-        found.setdefault(term, np.full(len(languages), 0.5))[place[lang]] += n
-        totals[place[lang]] = total
-    return {term: np.log(n / totals) for term, n in found.items()}
+        found.setdefault(term, np.zeros(len(languages)))[place[lang]] = n / total
+    least = 0.5 / max(rows.column("total").to_pylist(), default=1)  # the same for all languages, however much text each has
+    return {term: np.log(share + least) for term, share in found.items()}
 
 
 def fit(docs: DataFrame, learnable: Column) -> LanguageModel:
