@@ -9,10 +9,11 @@ symbol depends only on REACH words to either side, so two equal windows have
 the same symbols inside.  Each window is represented by one of these, named
 together with its surroundings.
 
-1. Count the representatives; those that occur once cannot lie in a repeat.
-2. Only windows whose representative repeats are compared, by their hash: the
+1. Documents whose words are all those of an earlier one are set aside.
+2. Count the representatives; those that occur once cannot lie in a repeat.
+3. Only windows whose representative repeats are compared, by their hash: the
    earliest place of each is kept, every other place is a repeat.
-3. Words covered by repeats are removed.
+4. Words covered by repeats are removed.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.filters import key_filter, may_contain
 from catalogflow.llm.words import STEP, find_words, mix, run_mask, runs_of
+from catalogflow.session import broadcast_if_small
 
 WINDOW = 20
 ROUNDS = 2
+WHOLE = (1 << 31) - 1  # a range end beyond any text
 REACH = 4  # words on either side that decide a symbol after two rounds
 
 
@@ -111,12 +114,40 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     return places.join(firsts.select("code", "first"), "code").where(~place.eqNullSafe(F.col("first"))).select("id", "start")
 
 
-def covered(starts: np.ndarray, n_words: int, window: int) -> np.ndarray:
-    """Whether each word lies in one of the windows."""
-    depth = np.zeros(n_words + 1, np.int32)
-    np.add.at(depth, starts, 1)
-    np.add.at(depth, starts + window, -1)
-    return np.cumsum(depth)[:-1] > 0
+def later_copies(docs: DataFrame) -> DataFrame:
+    """id of each document whose words are all those of one with a smaller id."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in find_words(batch.column("text")):
+                place = np.arange(len(words.code)) - np.repeat(words.bounds[:-1], words.counts())
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.code + mix(place.astype(np.uint64))))])
+                code = mix(total[words.bounds[1:]] - total[words.bounds[:-1]])
+                ids = batch.column("id").slice(words.first, len(words))
+                yield pa.record_batch({"id": ids, "code": code.view(np.int64), "n": words.counts()}).filter(pa.array(words.counts() > 0))
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    texts = docs.select("id", "text").mapInArrow(scan, f"id {id_type}, code long, n long").checkpoint()
+    firsts = texts.groupBy("code", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return texts.join(firsts, ["code", "n"]).where("id > first").select("id").distinct().checkpoint()
+
+
+def covered_ranges(places: DataFrame, window: int) -> DataFrame:
+    """id, begins and ends of the word ranges that windows cover, merged where they touch."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins, ends = [], []
+            for starts in batch.column("starts"):
+                starts = np.sort(starts.values.to_numpy())
+                gaps = np.flatnonzero(np.diff(starts) > window)
+                begins.append(starts[np.append(0, gaps + 1)])
+                ends.append(starts[np.append(gaps, len(starts) - 1)] + window)
+            kind = pa.list_(pa.int32())
+            yield pa.record_batch({"id": batch.column("id"), "begins": pa.array(begins, kind), "ends": pa.array(ends, kind)})
+
+    grouped = places.groupBy("id").agg(F.collect_list("start").alias("starts"))
+    return grouped.mapInArrow(scan, f"id {places.schema['id'].dataType.simpleString()}, begins array<int>, ends array<int>")
 
 
 def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
@@ -132,17 +163,21 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
     by 64-bit hashes.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    starts = repeated_windows(docs, window).groupBy("id").agg(F.collect_set("start").alias("starts"))
-    marked = docs.alias("d").join(starts.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id")), "left").select("d.id", "text", "starts")
+    copies = later_copies(docs)
+    distinct = docs.join(broadcast_if_small(copies), "id", "left_anti")
+    whole = copies.select("id", F.array(F.lit(0)).alias("begins"), F.array(F.lit(WHOLE)).alias("ends"))
+    ranges = covered_ranges(repeated_windows(distinct, window), window).union(whole).withColumnRenamed("id", "marked_id").checkpoint()
+    marked = docs.join(broadcast_if_small(ranges), F.col("id").eqNullSafe(F.col("marked_id")), "left").select("id", "text", "begins", "ends")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept = [], [], []
-            for text, starts in zip(batch.column("text").cast(pa.large_binary()).fill_null(b""), batch.column("starts"), strict=True):
+            texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
+            for text, begins, ends in zip(texts, batch.column("begins"), batch.column("ends"), strict=True):
                 words = left = text.as_py().split()
-                if starts.is_valid:
-                    gone = covered(np.asarray(starts.values), len(words), window)
-                    left = [words[i] for i in np.flatnonzero(~gone)]
+                if begins.is_valid and len(words) >= window:
+                    edges = [0, *(e for pair in zip(begins.as_py(), ends.as_py(), strict=True) for e in pair), len(words)]
+                    left = [w for a, b in zip(edges[::2], edges[1::2], strict=True) for w in words[a:b]]
                 n_words.append(len(words))
                 n_removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
