@@ -10,20 +10,23 @@ finds every link between different sets that can matter for a group:
    Small sets are found by all pairs of their first shingles, which few others
    have; large sets have too many pairs and are found by the inverted lists of
    single shingles.  The boundary size is the one with the least total cost.
-3. Sets that meet in a pair or a list are gathered around its first member
-   and compared whole, in blocks of bounded size.  One well connected set is
-   compared with all others first; after that only sets outside the largest
-   group need a comparison, so copies of one text cost one pass, not all pairs.
+3. Sets that meet in a pair or a list are gathered around its first member,
+   in blocks of bounded size.  Their first shingles rule out most that only
+   share a passage; the rest are compared whole.  Well connected sets go first,
+   and then only sets outside the largest group need a comparison, so copies of
+   one text cost a few passes, not all pairs.
 4. The links' connected components are the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +73,9 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """id, n (set size), key (of the whole set), prefix (its rarest shingles,
     as many as pairs need) and lists (the estimated length of their inverted lists)."""
-    shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, usual = shared.value, np.median(shared.value)
@@ -164,52 +166,129 @@ def gatherings(found: DataFrame) -> DataFrame:
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("id", "hub", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("other"))
 
 
-def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set the number of the first set in its group."""
-    group, size = np.arange(len(sets)), np.array([len(s) for s in sets])
-    names, token = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), size)
-    order = np.argsort(token, kind="stable")
-    lists, starts = owner[order], np.searchsorted(token[order], np.arange(len(names) + 1))
-    length = np.diff(starts)
-    own = np.concatenate([[0], np.cumsum(size)])
-    known = np.bincount(owner, length[token]) / size  # sets made of common shingles link with many
-    todo = np.argsort(-known, kind="stable")
-    done = np.zeros(len(sets), bool)
+@dataclass
+class Sets:
+    """Sets of ordered tokens laid out for inverted-list scans; sizes are those of the whole sets."""
+
+    sizes: np.ndarray
+    own: np.ndarray  # set k has token[own[k]:own[k+1]], ascending
+    token: np.ndarray
+    starts: np.ndarray  # token t is in the sets lists[starts[t]:starts[t+1]]
+    lists: np.ndarray
+
+    @classmethod
+    def of(cls, sets: list[np.ndarray], sizes: np.ndarray, rank: np.ndarray | None = None) -> Sets:
+        """rank orders the tokens of all sets, one after another; by default their own value does."""
+        token = np.unique(np.concatenate(sets) if rank is None else rank, return_inverse=True)[1]
+        own = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        owner = np.repeat(np.arange(len(sets)), np.diff(own))
+        order = np.argsort(token, kind="stable")
+        return cls(sizes, own, token, np.searchsorted(token[order], np.arange(token.max() + 2)), owner[order])
+
+    def shared_with(self, x: int) -> np.ndarray:
+        """How many tokens each set shares with set x, counted over the inverted lists of x."""
+        mine = self.token[self.own[x] : self.own[x + 1]]
+        n = self.starts[mine + 1] - self.starts[mine]
+        at = np.repeat(self.starts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self.lists[at], minlength=len(self.sizes))
+
+    def linked(self, x: int) -> np.ndarray:
+        """Which whole sets link with x."""
+        shared = self.shared_with(x)
+        return 100 * shared >= SIMILARITY * (self.sizes + self.sizes[x] - shared)
+
+    def may_link(self, x: int) -> np.ndarray:
+        """Which sets may link with x, judged by the first tokens of each.
+
+        Up to the last token known of both sets, all tokens that only one of
+        them has are known; linked sets differ in few.
+        """
+        shared = self.shared_with(x)
+        span, sets = int(self.token.max()) + 1, np.arange(len(self.sizes))
+        mine = self.token[self.own[x] : self.own[x + 1]]
+        last = self.token[self.own[1:] - 1]
+        upto = np.minimum(last, mine[-1])
+        known = np.searchsorted(self._keys(span), sets * span + upto, "right") - self.own[:-1]
+        apart = known + np.searchsorted(mine, upto, "right") - 2 * shared
+        return (shared > 0) & ((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (self.sizes + self.sizes[x]))
+
+    def _keys(self, span: int) -> np.ndarray:
+        if not hasattr(self, "keys"):
+            self.keys = np.repeat(np.arange(len(self.sizes)), np.diff(self.own)) * span + self.token
+        return self.keys
+
+
+def groups_of(sets: Sets, near: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each set the number of the first set in its group; near(x) tells what is next to x.
+
+    Only sets outside the largest group need a look: whatever joins two groups
+    has an end there.  Sets made of common tokens, which have most neighbours, go first.
+    """
+    n = len(sets.sizes)
+    group, done = np.arange(n), np.zeros(n, bool)
+    common = np.diff(sets.starts)[sets.token]
+    todo = np.argsort(-np.add.reduceat(common, sets.own[:-1]) / np.diff(sets.own), kind="stable")
     while len(todo):
         x = todo[0]
-        mine = token[own[x] : own[x + 1]]
-        n = length[mine]
-        shared = np.bincount(lists[np.repeat(starts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
-        near = 100 * shared >= SIMILARITY * (size + size[x] - shared)
-        joined = np.unique(group[near])
+        joined = np.unique(np.append(group[near(x)], group[x]))
         group[np.isin(group, joined)] = joined[0]
         done[x] = True
-        largest = np.bincount(group).argmax()
-        todo = todo[~done[todo] & (group[todo] != largest)]
+        todo = todo[~done[todo] & (group[todo] != np.bincount(group).argmax())]
     return group
 
 
+def promising(sets: DataFrame, met: DataFrame, counts: Broadcast) -> DataFrame:
+    """id, hub, part, other, root: gatherings cut down to groups whose sets may link by their prefixes."""
+    gathered = sets.select("id", "n", "prefix").join(broadcast_if_small(met), "id").select("hub", "part", "other", "id", "n", "prefix")
+    dealt = gathered.repartition("hub", "part", "other").sortWithinPartitions("hub", "part", "other", "id")
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            prefixes = batch.column("prefix")
+            codes, ends = prefixes.flatten().to_numpy().view(np.uint64), np.cumsum(prefixes.value_lengths().to_numpy())
+            yield from zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "other", "id", "n")), np.split(codes, ends[:-1]), strict=True)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, members in groupby(rows_of(batches), key=lambda m: m[:3]):
+            _, _, _, ids, sizes, prefixes = zip(*members, strict=True)
+            codes = np.concatenate(prefixes)
+            names, name = np.unique(codes, return_inverse=True)
+            order = np.lexsort((names, counts.value[(names % np.uint64(PLACES)).astype(np.int64)]))
+            rank = np.empty(len(names), np.int64)
+            rank[order] = np.arange(len(names))
+            laid = Sets.of(list(prefixes), np.array(sizes), rank[name])
+            group = groups_of(laid, laid.may_link)
+            rows = np.flatnonzero(np.bincount(group, minlength=len(group))[group] > 1)
+            fixed = {c: pa.array([v] * len(rows), t) for c, v, t in zip(("hub", "part", "other"), block, (id_kind, pa.int32(), pa.int32()), strict=True)}
+            yield pa.record_batch({"id": pa.array([ids[i] for i in rows], id_kind), **fixed, "root": group[rows].astype(np.int32)})
+
+    id_kind = sets.select("id").limit(0).toArrow().schema.field("id").type
+    id_type = sets.schema["id"].dataType.simpleString()
+    return dealt.mapInArrow(scan, f"id {id_type}, hub {id_type}, part int, other int, root int")
+
+
 def links(docs: DataFrame, met: DataFrame) -> DataFrame:
     """a, b: pairs of linked ids that connect each group within a block."""
-    gathered = docs.join(broadcast_if_small(met), "id").select("hub", "part", "other", "id", "text")
-    dealt = gathered.repartition("hub", "part", "other").sortWithinPartitions("hub", "part", "other", "id")
+    block = ["hub", "part", "other", "root"]
+    gathered = docs.join(broadcast_if_small(met), "id").select(*block, "id", "text")
+    dealt = gathered.repartition(*block).sortWithinPartitions(*block, "id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            blocks = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "other", "id")), strict=True))
+            blocks = list(zip(*(batch.column(c).to_pylist() for c in (*block, "id")), strict=True))
             for words in find_words(batch.column("text"), lower=True):
                 text, code = shingles(words)
                 order = np.argsort(text, kind="stable")
                 parts = np.split(code[order], np.cumsum(np.bincount(text, minlength=len(words)))[:-1])
                 for k, part in enumerate(parts):
-                    *block, i = blocks[words.first + k]
-                    yield tuple(block), i, np.unique(part)
+                    *place, i = blocks[words.first + k]
+                    yield tuple(place), i, np.unique(part)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, members in groupby(sets_of(batches), key=lambda m: m[0]):
             _, ids, sets = zip(*members, strict=True)
-            group = linked_groups(list(sets))
+            laid = Sets.of(list(sets), np.array([len(s) for s in sets]))
+            group = groups_of(laid, laid.linked)
             rows = np.flatnonzero(group != np.arange(len(group)))
             yield pa.record_batch({"a": pa.array([ids[i] for i in rows], id_kind), "b": pa.array([ids[i] for i in group[rows]], id_kind)})
 
@@ -252,13 +331,14 @@ def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     path = work_path(spark, "signatures")
-    signatures(docs).write.parquet(path)
+    counts = spark.sparkContext.broadcast(shingle_counts(docs))
+    signatures(docs, counts).write.parquet(path)
     sets = spark.read.parquet(path)
     filled = sets.where("n > 0 and id is not null")
     firsts = filled.groupBy("key").agg(F.min("id").alias("first")).checkpoint()
     distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     met = gatherings(entries(distinct, boundary(distinct))).checkpoint()
-    grouped = components(links(docs, met)).withColumnRenamed("id", "first")
+    grouped = components(links(docs, promising(distinct, met, counts).checkpoint())).withColumnRenamed("id", "first")
     of_key = firsts.join(grouped, "first", "left").select("key", F.coalesce("component", "first").alias("component"))
     out = sets.select("id", "n", "key").join(of_key, "key", "left")
     component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
