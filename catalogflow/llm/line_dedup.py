@@ -25,7 +25,6 @@ from catalogflow.session import broadcast_if_small, work_path
 SIMILARITY = 80  # percent
 LEAST_WORDS = 4  # smaller sets reach the similarity only if they are equal
 PLACES = 1 << 16  # word counts are kept for this many hash values
-HASH_BITS = 40
 
 
 def rarity(docs: DataFrame) -> Column:
@@ -41,19 +40,18 @@ def rarity(docs: DataFrame) -> Column:
 def line_sets(docs: DataFrame) -> DataFrame:
     """id, line, key (of the word set), n and words for each line with words.
 
-    A word is written as a number: its count in the upper bits, so that
-    sorting puts rare words first, and HASH_BITS of its hash below.
+    words holds 32-bit hashes of the distinct words.  To sort them, the word's
+    count stands above the hash in one number.
     """
-    counts, most = rarity(docs), (1 << 63 - HASH_BITS) - 1
+    counts, most = rarity(docs), (1 << 31) - 1
 
     def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        count = F.least(F.get(counts, F.pmod(code, F.lit(PLACES)).cast("int")), F.lit(most))
-        return F.shiftleft(count, HASH_BITS).bitwiseOR(code.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+        count = F.get(counts, F.pmod(F.xxhash64(word), F.lit(PLACES)).cast("int"))
+        return F.shiftleft(F.least(count, F.lit(most)), 32).bitwiseOR(F.hash(word).cast("long").bitwiseAND(F.lit((1 << 32) - 1)))
 
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where("content rlike '[^ ]'")
-    words = F.array_distinct(F.transform(F.array_remove(F.split("content", " "), ""), number))
-    sets = lines.select("id", "line", F.sort_array(words).alias("words"))
+    numbers = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("content", " "), ""), number)))
+    sets = lines.select("id", "line", F.transform(numbers, lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")).alias("words"))
     return sets.select("id", "line", F.xxhash64("words").alias("key"), F.size("words").alias("n"), "words")
 
 
@@ -65,30 +63,30 @@ def could_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Col
 
 def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The keys whose set matches that of `other`."""
+    pairs = pairs.distinct().checkpoint()
     wanted = pairs.select("key").union(pairs.select("other")).distinct()
-    sets = lines.select("key", "n", "words").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    sets = lines.select("key", "n", "words").join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"])
     both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("words").alias("other_words")), "other")
     shared = F.size(F.array_intersect("words", "other_words"))
-    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.col("n") + F.col("other_n"))).select("key").distinct()
+    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.col("n") + F.col("other_n"))).select("key").distinct().checkpoint()
 
 
-def repeating_sets(lines: DataFrame) -> DataFrame:
+def repeating_sets(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """key of each set that matches a different set with an earlier first line."""
     prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100).cast("int") + 1)
-    own = F.struct("id", "line").alias("place")
-    entries = lines.where(F.col("n") >= LEAST_WORDS).select("key", "n", own, F.posexplode(prefix).alias("at", "word"))
-    first = F.min(F.struct("place", "key", "n", "at"))
-    heads = entries.groupBy("word").agg(first.alias("head"), F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("word", "head")
-    shared = entries.join(heads, "word").groupBy("word", "key", "n", "at").agg(F.min("place").alias("place"), F.first("head").alias("head")).checkpoint()
+    entries = lines.where(F.col("n") >= LEAST_WORDS).select("key", "n", F.posexplode(prefix).alias("at", "word"))
+    shared_words = entries.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("word")
+    shared = entries.join(shared_words, "word").distinct().join(firsts, "key").checkpoint()
+    heads = shared.groupBy("word").agg(F.min(F.struct("first", "key", "n", "at")).alias("head"))
+    shared = shared.join(heads, "word").where(F.col("key") != F.col("head.key"))
 
-    to_head = shared.where((F.col("key") != F.col("head.key")) & could_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    settled = verified(to_head.select("key", F.col("head.key").alias("other")).distinct(), lines).checkpoint()
+    to_head = shared.where(could_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
+    settled = verified(to_head.select("key", F.col("head.key").alias("other")), lines)
 
-    left = shared.join(settled, "key", "left_anti").where(F.col("key") != F.col("head.key")).alias("a")
-    others = shared.drop("head").alias("b")
+    left, others = shared.join(settled, "key", "left_anti").alias("a"), shared.drop("head").alias("b")
     near = could_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
-    pairs = left.join(others, (F.col("a.word") == F.col("b.word")) & (F.col("b.place") < F.col("a.place")) & (F.col("a.key") != F.col("b.key")) & near)
-    return settled.union(verified(pairs.select("a.key", F.col("b.key").alias("other")).distinct(), lines))
+    pairs = left.join(others, (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & near)
+    return settled.union(verified(pairs.select("a.key", F.col("b.key").alias("other")), lines))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -108,8 +106,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     path = work_path(spark, "line-sets")
     line_sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).write.parquet(path)
     lines = spark.read.parquet(path)
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"))
-    near = repeating_sets(lines).withColumn("near", F.lit(True))
+    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
+    near = repeating_sets(lines, firsts).withColumn("near", F.lit(True))
     judged = lines.select("id", "line", "key").join(firsts.join(near, "key", "left"), "key")
     gone = judged.where(F.col("near") | ~F.struct("id", "line").eqNullSafe(F.col("first")))
     removed = gone.groupBy("id").agg(F.collect_set("line").alias("removed_lines")).withColumnRenamed("id", "removed_id").checkpoint()
