@@ -4,7 +4,9 @@ A window partitioned only by a coarse key (one institution) sends the whole
 group to one task.  Here the rows are range-partitioned on the full order
 key, numbered inside each Spark partition, and shifted by the row counts of
 the earlier partitions of the same group, which form a table of at most
-(partitions x groups) rows.
+(partitions x groups) rows.  Range bounds come from a sample that may differ
+between two runs of one plan, so the numbered rows are written once and both
+the counts and the result read the same copy.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogflow.session import broadcast_if_small
+from catalogflow.session import broadcast_if_small, checkpointer
 
 
 def ranked(df: DataFrame, group: list[str], order: list[str], out: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -23,6 +25,7 @@ def ranked(df: DataFrame, group: list[str], order: list[str], out: str = "rank",
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)) - 1
     )
+    local = checkpointer(df.sparkSession)(local)
     counts = local.groupBy("_part", *group).agg(F.count("*").alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -9,6 +9,7 @@ UDF; Spark partitions the tabs.
 from __future__ import annotations
 
 import re
+from itertools import dropwhile
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -61,58 +62,57 @@ def _entry(line: str):
     return None
 
 
+def _position(lines: list[str], marker: str, start: int) -> int:
+    """Where the marker line is, from start on; the number of lines if it is missing."""
+    return lines.index(marker, start) if marker in lines[start:] else len(lines)
+
+
+def _breakdown(lines: list[str]) -> list[dict]:
+    """'Label 2.50' lines; of a repeated label only the last one counts."""
+    found = [(label, float(number)) for label, space, number in (line.rpartition(" ") for line in lines) if space and _NUM.match(number)]
+    last = {label: i for i, (label, _) in enumerate(found)}
+    return [{"label": label, "value": value} for i, (label, value) in enumerate(found) if last[label] == i]
+
+
+def _sequence(lines: list[str]) -> dict:
+    """Terms with their entries, and the lines that are neither, cut at the term headers.
+
+    A repeated header keeps its first place and the entries under its last one.
+    """
+    heads = [i for i, line in enumerate(lines) if line.startswith(("Semester", "Year"))]
+    blocks = [(lines[i], [(line, _entry(line)) for line in lines[i + 1 : j]]) for i, j in zip(heads, [*heads[1:], len(lines)], strict=False)]
+    terms = {head: [entry for _, entry in block if entry] for head, block in blocks}
+    rest = lines[: heads[0] if heads else len(lines)] + [line for _, block in blocks for line, entry in block if not entry]
+    return {
+        "terms": [{"term": head, "entries": entries} for head, entries in terms.items()],
+        "elective_options": [line for line in rest if line.startswith("Select")],
+        "notes": [line for line in rest if not line.startswith("Select")],
+    }
+
+
 def read_tab(lines: list[str]) -> dict:
     """Header, credit summary, term sequence, elective options and notes of
-    one tab's normalized, non-blank lines."""
-    n = len(lines)
-    out = {"header": False, "title": None, "type": None, "description": None, "total_credits": None,
-           "breakdown": [], "warnings": [], "terms": [], "elective_options": [], "notes": []}
-    cursor = 0
-    m = _HEADER.match(lines[0]) if n else None
-    if m:
-        out.update(header=True, title=m.group(1), type=m.group(2) or "", description=lines[1] if n > 1 else "")
-        cursor = 2
-    cs = next((i for i in range(cursor, n) if lines[i] == "Credit Summary"), None)
-    if cs is None:
-        out["warnings"].append("no_credit_summary")
-        cursor = n
-    else:
-        t = _TOTAL.match(lines[cs + 1]) if cs + 1 < n else None
-        if t:
-            out["total_credits"] = float(t.group(1))
-            values: dict[str, float] = {}
-            i = cs + 2
-            while i < n and lines[i] != "Course List":
-                label, sep, num = lines[i].rpartition(" ")
-                if sep and _NUM.match(num):
-                    values.pop(label, None)
-                    values[label] = float(num)
-                i += 1
-            out["breakdown"] = [{"label": k, "value": v} for k, v in values.items()]
-            if i >= n:
-                out["warnings"].append("no_course_list")
-            cursor = i
-        else:
-            cursor = cs + 1
-    while cursor < n and (lines[cursor] == "Course List" or lines[cursor].startswith("Code")):
-        cursor += 1
-    terms: dict[str, list] = {}
-    current = None
-    for line in lines[cursor:]:
-        if line.startswith("Semester") or line.startswith("Year"):
-            # A repeated header empties its term, which keeps its first place.
-            current = line
-            terms[line] = []
-            continue
-        entry = _entry(line) if current is not None else None
-        if entry is not None:
-            terms[current].append(entry)
-        elif line.startswith("Select"):
-            out["elective_options"].append(line)
-        else:
-            out["notes"].append(line)
-    out["terms"] = [{"term": k, "entries": v} for k, v in terms.items()]
-    return out
+    one tab's normalized, non-blank lines.
+
+    The marker lines are located first; what lies between them is then read
+    block by block.
+    """
+    head = _HEADER.match(lines[0]) if lines else None
+    summary = _position(lines, "Credit Summary", 2 if head else 0)
+    total = _TOTAL.match(lines[summary + 1]) if summary + 1 < len(lines) else None
+    courses = _position(lines, "Course List", summary + 2) if total else summary + 1
+    missing = {"no_credit_summary": summary >= len(lines), "no_course_list": bool(total) and courses >= len(lines)}
+    body = dropwhile(lambda line: line == "Course List" or line.startswith("Code"), lines[courses:])
+    return {
+        "header": bool(head),
+        "title": head and head.group(1),
+        "type": head and (head.group(2) or ""),
+        "description": head and (lines[1] if len(lines) > 1 else ""),
+        "total_credits": float(total.group(1)) if total else None,
+        "breakdown": _breakdown(lines[summary + 2 : courses]) if total else [],
+        "warnings": [name for name, is_missing in missing.items() if is_missing],
+        **_sequence(list(body)),
+    }
 
 
 @F.pandas_udf(READING)

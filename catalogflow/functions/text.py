@@ -98,9 +98,10 @@ def compact_json(c: Column) -> Column:
     """Re-encode JSON text compactly, keeping key order and number spelling.
 
     Strings are matched first and written back unchanged; any white space
-    between tokens is dropped.  Linear time and fully native.
+    between tokens is dropped.  The possessive groups never go back, so the
+    length of a string doesn't matter.
     """
-    return F.regexp_replace(c, r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1")
+    return F.regexp_replace(c, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\n\r]+', "$1")
 
 
 def word_tokens(c: Column) -> Column:

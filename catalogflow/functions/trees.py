@@ -275,7 +275,8 @@ def strict_rules(n: Column) -> Column:
     checks = []
     for node_type, fields in REQUIRED.items():
         for f in fields:
-            checks.append(F.when((t == node_type) & ~_present(n, f), F.lit("required:" + f)))
+            wrong_type = F.array_contains(F.coalesce(n["bad"], F.array().cast("array<string>")), f)
+            checks.append(F.when((t == node_type) & ~_present(n, f) & ~wrong_type, F.lit("required:" + f)))
     has_expr = _present(n, "expressions")
     has_courses = _present(n, "courses")
     checks.append(F.when(t.isin("OR", "N_OF") & (has_expr == has_courses), F.lit("one_of")))
@@ -325,66 +326,44 @@ def plain_nodes(nodes: Column) -> Column:
     return F.transform(nodes, lambda n: node_struct(n))
 
 
-class _Rejected(Exception):
-    pass
-
-
-def _build(nodes) -> dict | None:
-    rows = sorted((dict(n) for n in nodes), key=lambda n: list(n["path"]))
-    built: dict[tuple, dict] = {}
-    for n in rows:
-        node = {k: n.get(k) for k in ("type",) + FIELDS}
-        node["children"] = [] if n.get("n_children") is not None else None
-        path = tuple(int(p) for p in n["path"])
-        built[path] = node
-        if path and built.get(path[:-1]) is not None and built[path[:-1]]["children"] is not None:
-            built[path[:-1]]["children"].append(node)
-    return built.get(())
-
-
-def _simplify(node: dict) -> dict:
-    kids = node["children"]
-    if kids is not None:
-        kids = [_simplify(c) for c in kids]
-        node["children"] = kids
-        if node["type"] in ("AND", "OR") and len(kids) == 1:
-            return kids[0]
-        single = all(
-            c["type"] == "COURSE" and c["courses"] is not None and len(c["courses"]) == 1 for c in kids
-        )
-        if node["type"] in ("OR", "N_OF") and single:
-            if node["type"] == "N_OF" and node["count"] is None:
-                raise _Rejected()
-            node["courses"] = [c["courses"][0] for c in kids]
-            node["children"] = None
-    return node
-
-
-def _flatten(node: dict, path: list[int], out: list) -> list:
-    kids = node["children"]
-    row = {k: node.get(k) for k in ("type",) + FIELDS}
-    row["path"] = path
-    row["n_children"] = None if kids is None else len(kids)
-    out.append(row)
-    for i, c in enumerate(kids or []):
-        _flatten(c, path + [i], out)
-    return out
+def _course_list(node: dict, below: list) -> dict | None:
+    """The node as a plain course list, if all its alternatives are single courses."""
+    tops = [rows[0][1] for rows in below]
+    if node["type"] not in ("OR", "N_OF") or any(t["type"] != "COURSE" or t["courses"] is None or len(t["courses"]) != 1 for t in tops):
+        return None
+    kept = {"type": node["type"], "courses": [t["courses"][0] for t in tops]}
+    return kept | ({"count": node["count"]} if node["type"] == "N_OF" else {})
 
 
 def simplify_nodes(nodes) -> dict:
-    """Bottom-up: an AND/OR with one child becomes that child; an OR/N_OF
-    whose children are all single-course COURSE nodes becomes a course list
-    (N_OF keeps count; without a count the tree is rejected).  AND in AND is
-    not flattened and nothing is de-duplicated."""
+    """Simplify a node array from its deepest paths upwards.
+
+    An AND or OR with one child becomes that child; an OR or N_OF of
+    single-course COURSE nodes becomes a course list and keeps nothing else
+    but the count of N_OF, without which the tree is rejected.  AND in AND
+    stays, and nothing is de-duplicated.
+    """
     if nodes is None:
         return {"ok": None, "nodes": None}
-    root = _build(nodes)
-    if root is None:
-        return {"ok": False, "nodes": None}
-    try:
-        return {"ok": True, "nodes": _flatten(_simplify(root), [], [])}
-    except _Rejected:
+    by_path = {tuple(map(int, n["path"])): n for n in nodes}
+    done: dict[tuple, list] = {}  # simplified subtrees as (path below the node, fields)
+    for path in sorted(by_path, key=len, reverse=True):
+        node = {f: by_path[path][f] for f in ("type", *FIELDS)}
+        if by_path[path]["n_children"] is None:
+            done[path] = [((), node | {"n_children": None})]
+            continue
+        below = [done.pop((*path, i)) for i in range(int(by_path[path]["n_children"])) if (*path, i) in done]
+        if node["type"] in ("AND", "OR") and len(below) == 1:
+            done[path] = below[0]
+        elif (courses := _course_list(node, below)) is not None:
+            if node["type"] == "N_OF" and node["count"] is None:
+                return {"ok": False, "nodes": None}
+            done[path] = [((), dict.fromkeys(FIELDS) | courses | {"n_children": None})]
+        else:
+            done[path] = [((), node | {"n_children": len(below)})] + [((i, *p), n) for i, rows in enumerate(below) for p, n in rows]
+    if () not in done:
         return {"ok": False, "nodes": None}
+    return {"ok": True, "nodes": [{"path": list(p), **n} for p, n in done[()]]}
 
 
 SIMPLIFIED = ST.StructType([ST.StructField("ok", ST.BooleanType()), ST.StructField("nodes", ST.ArrayType(NODE_STRUCT))])

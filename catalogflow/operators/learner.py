@@ -89,10 +89,10 @@ def apply_model(model: DataFrame, texts: DataFrame) -> DataFrame:
 
 def held_out_evaluation(golden: DataFrame, test_share: int = 5, seed: int = 7) -> DataFrame:
     """Learn on about (1 - 1/test_share) of the curated pairs (split by a
-    seeded hash of record_no) and predict the rest.  One row per held-out
+    seeded hash of the text, so equal texts fall on one side) and predict the rest.  One row per held-out
     record: predicted and actual trees, covered and exact-match flags."""
     pairs = training_pairs(golden)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("record_no")), F.lit(test_share))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("text")), F.lit(test_share))
     train, test = pairs.filter(bucket != 0), pairs.filter(bucket == 0)
     pred = apply_model(learn(train), test)
     same = F.try_parse_json(F.col("predicted")).cast("string") == F.try_parse_json(F.col("tree_json")).cast("string")

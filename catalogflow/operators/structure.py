@@ -195,7 +195,7 @@ def dangling_prerequisites(clean: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def prerequisite_closure(
-    edges: DataFrame, checkpoint: callable | None = None, stride: int = 4, max_rounds: int = 100_000
+    edges: DataFrame, checkpoint: callable | None = None, stride: int = 4
 ) -> DataFrame:
     """Shortest path length from each course to every course it reaches.
 
@@ -242,9 +242,7 @@ def prerequisite_closure(
     pieces: list[DataFrame] = []
     seen = None
     frontier = first
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    while True:
         found = expand(frontier)
         if seen is not None:
             found = found.join(seen, ["source", "course", "required"], "left_anti")
