@@ -61,6 +61,13 @@ def could_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Col
     return (100 * F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n)) & ((100 + SIMILARITY) * shared >= SIMILARITY * (n + other_n))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written as a compressed table in the session's shared folder and read from there."""
+    path = work_path(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The keys whose set matches that of `other`."""
     pairs = pairs.distinct().checkpoint()
@@ -76,9 +83,9 @@ def repeating_sets(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100).cast("int") + 1)
     entries = lines.where(F.col("n") >= LEAST_WORDS).select("key", "n", F.posexplode(prefix).alias("at", "word"))
     shared_words = entries.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("word")
-    shared = entries.join(shared_words, "word").distinct().join(firsts, "key").checkpoint()
+    shared = entries.join(shared_words, "word").distinct().join(firsts, "key")
     heads = shared.groupBy("word").agg(F.min(F.struct("first", "key", "n", "at")).alias("head"))
-    shared = shared.join(heads, "word").where(F.col("key") != F.col("head.key"))
+    shared = stored(shared.join(heads, "word").where(F.col("key") != F.col("head.key")))
 
     to_head = shared.where(could_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
     settled = verified(to_head.select("key", F.col("head.key").alias("other")), lines)
@@ -101,11 +108,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     A null text stays null and has no lines.  A null id sorts first; rows that
     repeat an id are taken as copies of one document.
     """
-    spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_removed")
-    path = work_path(spark, "line-sets")
-    line_sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).write.parquet(path)
-    lines = spark.read.parquet(path)
+    lines = stored(line_sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))))
     firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
     near = repeating_sets(lines, firsts).withColumn("near", F.lit(True))
     judged = lines.select("id", "line", "key").join(firsts.join(near, "key", "left"), "key")
