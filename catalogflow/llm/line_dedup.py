@@ -5,95 +5,196 @@ SIMILARITY.  The search is an exact set-similarity join:
 
 - words are ordered by rarity, so that the first ones of a line (its prefix)
   are shared with few others; matching lines share a prefix word
-- line lengths, and the places of the shared word in both prefixes, rule out
-  pairs that cannot reach the similarity
-- what is left is verified on the whole word sets
-
-Lines with equal word sets are one set from the start.  Each set is first
-compared with the earliest set that holds one of its prefix words, which
-settles groups of copies in one comparison each; only sets not matched by then
-are compared with every other candidate.
+- line lengths, the places of the shared word in both prefixes and a 64-bit
+  parity of each set rule out pairs that cannot reach the similarity
+- what is left is verified on the words themselves
+
+Lines with equal word sets are one set from the start.  A set is first compared
+with the sets just before it in the lists of its prefix words, which settles
+groups of copies in a few comparisons each.  Sets that are still open after
+that, because a list is long or dealt over several tasks, are then compared
+with all candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.llm.words import Words, find_words, mix
 from catalogflow.session import broadcast_if_small, work_path
 
 SIMILARITY = 80  # percent
 LEAST_WORDS = 4  # smaller sets reach the similarity only if they are equal
-PLACES = 1 << 16  # word counts are kept for this many hash values
+PLACE_BITS = 20  # word counts are kept for so many bits of the words' hashes
+DEALT = 2000  # a word's list is dealt into one part more for each 1/DEALT of all words that it makes up
+ENOUGH = 4  # candidates of a set in one list before it waits for their verification
+REMEMBERED = 4096  # sets of a list that a later one is compared with at first
 
+U = np.uint64
+SPACES = r"[ \t\x0B\f\r]+"
 
-def rarity(docs: DataFrame) -> Column:
-    """An array of PLACES counts: how often the words of each hash value occur in the corpus."""
-    words = docs.select(F.explode(F.split("text", "[ \n]")).alias("word"))
-    counted = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(PLACES)).alias("place")).agg(F.count(F.lit(1)).alias("n")).collect()
-    counts = ["0"] * PLACES
-    for row in counted:
-        counts[row["place"]] = str(row["n"])
-    return F.split(F.lit(",".join(counts)), ",").cast("array<bigint>")
 
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each hash value occur in the corpus."""
 
-def line_sets(docs: DataFrame) -> DataFrame:
-    """id, line, key (of the word set), n and words for each line with words.
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << PLACE_BITS, np.int64)
+        for batch in batches:
+            for words in find_words(batch.column("text")):
+                n += np.bincount(_places(words.code), minlength=len(n))
+        yield pa.record_batch({"place": np.flatnonzero(n).astype(np.int32), "n": n[n > 0]})
 
-    words holds 32-bit hashes of the distinct words.  To sort them, the word's
-    count stands above the hash in one number.
-    """
-    counts, most = rarity(docs), (1 << 31) - 1
+    rows = docs.select("text").mapInArrow(scan, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << PLACE_BITS, np.int64)
+    counts[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
+    return counts
+
+
+def _places(code: np.ndarray) -> np.ndarray:
+    return (code >> U(64 - PLACE_BITS)).astype(np.int64)
 
-    def number(word: Column) -> Column:
-        count = F.get(counts, F.pmod(F.xxhash64(word), F.lit(PLACES)).cast("int"))
-        return F.shiftleft(F.least(count, F.lit(most)), 32).bitwiseOR(F.hash(word).cast("long").bitwiseAND(F.lit((1 << 32) - 1)))
 
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where("content rlike '[^ ]'")
-    numbers = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("content", " "), ""), number)))
-    sets = lines.select("id", "line", F.transform(numbers, lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")).alias("words"))
-    return sets.select("id", "line", F.xxhash64("words").alias("key"), F.size("words").alias("n"), "words")
+def _ordered_sets(words: Words, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, hash and count of the distinct words of each line, rarest first; lines are numbered over all texts."""
+    breaks = np.flatnonzero(words.data == 10)
+    line = np.searchsorted(breaks, words.start) + words.text_of_word()
+    order = np.lexsort((words.code, often, line))
+    line, code, often = line[order], words.code[order], often[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (code[1:] != code[:-1])
+    return line[new], code[new], often[new]
 
 
-def could_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
-    """Whether sets of these sizes can match if the word at these places is the first they share."""
-    shared = 1 + F.least(n - at, other_n - other_at) - 1
-    return (100 * F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n)) & ((100 + SIMILARITY) * shared >= SIMILARITY * (n + other_n))
+def line_sets(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """id, version, line, key (of the word set), n, parity and lists for each line with words.
+
+    lists names the inverted lists of the prefix words: the word's hash in the
+    upper half, the part of the list in the lower one (0 if it has one part).
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = shared.value, max(1, int(shared.value.sum()))
+        for batch in batches:
+            for words in find_words(batch.column("text")):
+                if not len(words.code):
+                    continue
+                line, code, often = _ordered_sets(words, counts[_places(words.code)])
+                starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+                n = np.diff(np.append(starts, len(line)))
+                key = mix(np.add.reduceat(mix(code), starts) + n.astype(U))
+                first = np.where(n >= LEAST_WORDS, n + (-n * SIMILARITY // 100) + 1, 0)
+                in_prefix = np.arange(len(line)) - np.repeat(starts, n) < np.repeat(first, n)
+                parts = (often[in_prefix] * DEALT // total).astype(U)
+                part = np.where(parts > 0, np.repeat(key, first) % (parts + U(1)) + U(1), U(0))
+                # texts are one line more than they have breaks
+                before = np.searchsorted(np.flatnonzero(words.data == 10), words.offsets[:-1]) + np.arange(len(words))
+                text = np.searchsorted(before, line[starts], "right") - 1
+                rows = pa.array(text + words.first)
+                yield pa.record_batch({
+                    "id": batch.column("id").take(rows),
+                    "version": batch.column("version").take(rows),
+                    "line": (line[starts] - before[text]).astype(np.int32),
+                    "key": key.view(np.int64),
+                    "n": n.astype(np.int32),
+                    "parity": np.bitwise_xor.reduceat(U(1) << (code & U(63)), starts).view(np.int64),
+                    "lists": pa.ListArray.from_arrays(np.append(0, np.cumsum(first)).astype(np.int32), ((code[in_prefix] >> U(8) << U(32)) | part).view(np.int64)),
+                })
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(scan, f"id {id_type}, version int, line int, key long, n int, parity long, lists array<long>")
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written as a compressed table in the session's shared folder and read from there."""
     path = work_path(rows.sparkSession, "lines")
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The keys whose set matches that of `other`."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select("key").union(pairs.select("other")).distinct()
-    sets = lines.select("key", "n", "words").join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"])
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("words").alias("other_words")), "other")
-    shared = F.size(F.array_intersect("words", "other_words"))
-    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.col("n") + F.col("other_n"))).select("key").distinct().checkpoint()
+def could_match(n, at, parity, other_n, other_at, other_parity, least, greatest, bits):
+    """Whether two sets can match if the word at these places is the first they share.
 
+    Works on columns and on arrays, given their functions for the smaller and
+    the larger value and for the number of bits set.
+    """
+    both = n + other_n
+    sizes = 100 * least(n, other_n) >= SIMILARITY * greatest(n, other_n)
+    places = (100 + SIMILARITY) * least(n - at, other_n - other_at) >= SIMILARITY * both
+    return sizes & places & ((100 + SIMILARITY) * bits(parity, other_parity) <= (100 - SIMILARITY) * both)
 
-def repeating_sets(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """key of each set that matches a different set with an earlier first line."""
-    prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100).cast("int") + 1)
-    entries = lines.where(F.col("n") >= LEAST_WORDS).select("key", "n", F.posexplode(prefix).alias("at", "word"))
-    shared_words = entries.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("word")
-    shared = entries.join(shared_words, "word").distinct().join(firsts, "key")
-    heads = shared.groupBy("word").agg(F.min(F.struct("first", "key", "n", "at")).alias("head"))
-    shared = stored(shared.join(heads, "word").where(F.col("key") != F.col("head.key")))
 
-    to_head = shared.where(could_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    settled = verified(to_head.select("key", F.col("head.key").alias("other")), lines)
+def near_candidates(entries: DataFrame) -> DataFrame:
+    """key and other: sets with earlier ones that they may match.
+
+    A null `other` says that the set may match further ones in that list.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tail = np.zeros((5, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([tail, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+            name, key, n, at, parity = rows
+            starts = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+            place = np.arange(len(name)) - np.repeat(starts, np.diff(np.append(starts, len(name))))
+            own = np.arange(tail.shape[1], len(name))
+            found, pairs, still = np.zeros(len(name), np.int32), [], [own[(name[own] & 0xFFFFFFFF) > 0]]
+            todo = own
+            for back in range(1, REMEMBERED + 1):
+                todo = todo[place[todo] >= back]
+                if not len(todo):
+                    break
+                a, b = todo, todo - back
+                near = (key[a] != key[b]) & could_match(n[a], at[a], parity[a], n[b], at[b], parity[b], np.minimum, np.maximum, lambda x, y: np.bitwise_count(x.view(U) ^ y.view(U)).astype(np.int64))
+                if near.any():
+                    pairs.append((key[a[near]], key[b[near]]))
+                    found[a[near]] += 1
+                    full = found[todo] >= ENOUGH
+                    still.append(todo[full])
+                    todo = todo[~full]
+            waiting = np.unique(key[np.concatenate([*still, todo])])
+            a, b = (np.concatenate([p[i] for p in pairs] or [tail[0, :0]]) for i in (0, 1))
+            yield pa.record_batch({"key": np.append(a, waiting), "other": pa.array(np.append(b, waiting), mask=np.arange(len(a) + len(waiting)) >= len(a))})
+            tail = rows[:, max(starts[-1], len(name) - REMEMBERED) :]
+
+    dealt = entries.repartition("list").sortWithinPartitions("list", "id", "line", "key")
+    return dealt.select("list", "key", "n", "at", "parity").mapInArrow(scan, "key long, other long").distinct()
+
+
+def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The keys whose set matches that of `other`, compared by the words in the texts."""
+    wanted = firsts.join(broadcast_if_small(pairs.select("key").union(pairs.select("other")).distinct()), "key", "left_semi")
+    wanted = broadcast_if_small(wanted.select("key", "first.*").withColumnsRenamed({"id": "of", "version": "of_version", "line": "at"}))
+    lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")) & (F.col("line") == F.col("at"))
+    words = F.array_distinct(F.array_remove(F.split("content", SPACES), ""))
+    sets = lines.join(wanted, same).dropDuplicates(["key"]).select("key", words.alias("words")).checkpoint()
+    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
+    shared = F.size(F.array_intersect("words", "other_words"))
+    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("words") + F.size("other_words"))).select("key").distinct().checkpoint()
+
 
-    left, others = shared.join(settled, "key", "left_anti").alias("a"), shared.drop("head").alias("b")
-    near = could_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
-    pairs = left.join(others, (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & near)
-    return settled.union(verified(pairs.select("a.key", F.col("b.key").alias("other")), lines))
+def repeating_sets(sets: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """key of each set that matches a different set with an earlier first line."""
+    own = sets.join(broadcast_if_small(firsts), "key").where(F.struct("id", "line", "version").eqNullSafe(F.col("first"))).where(F.size("lists") > 0)
+    entries = own.select("id", "line", "key", "n", "parity", F.posexplode("lists").alias("at", "list"))
+    found = near_candidates(entries).checkpoint()
+    settled = verified(found.where("other is not null"), firsts, docs)
+
+    waiting = found.where("other is null").select("key").join(settled, "key", "left_anti")
+    word = F.shiftright("list", 32).alias("word")
+    others = entries.select("*", word).alias("b")
+    left = broadcast_if_small(entries.join(broadcast_if_small(waiting), "key", "left_semi").select("*", word)).alias("a")
+    a, b = ([F.col(f"{side}.{c}") for c in ("n", "at", "parity")] for side in "ab")
+    near = could_match(*a, *b, F.least, F.greatest, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    earlier: Column = F.struct("b.id", "b.line", "b.key") < F.struct("a.id", "a.line", "a.key")
+    rest = others.join(left, (F.col("a.word") == F.col("b.word")) & near & earlier).select("a.key", F.col("b.key").alias("other"))
+    return settled.union(verified(rest.distinct().checkpoint(), firsts, docs))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -101,25 +202,28 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Lines are judged on the input: a line goes if any line with a smaller id,
     or before it in the same text, has a word set of at least SIMILARITY
-    percent.  Words are separated by spaces; blank lines stay.  Keeps all
-    columns and adds n_lines and n_removed, replacing columns of these names;
-    the text column has the lines left.
+    percent.  Words are runs of characters other than ASCII white space; blank
+    lines stay.  Keeps all columns and adds n_lines and n_removed, replacing
+    columns of these names; the text column has the lines left.
 
     A null text stays null and has no lines.  A null id sorts first; rows that
-    repeat an id are taken as copies of one document.
+    repeat an id and its text are copies of one document.
     """
     docs = docs.drop("n_lines", "n_removed")
-    lines = stored(line_sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
-    near = repeating_sets(lines, firsts).withColumn("near", F.lit(True))
-    judged = lines.select("id", "line", "key").join(firsts.join(near, "key", "left"), "key")
-    gone = judged.where(F.col("near") | ~F.struct("id", "line").eqNullSafe(F.col("first")))
-    removed = gone.groupBy("id").agg(F.collect_set("line").alias("removed_lines")).withColumnRenamed("id", "removed_id").checkpoint()
-
-    marked = docs.join(broadcast_if_small(removed), F.col(id_column).eqNullSafe(F.col("removed_id")), "left")
+    texts = docs.select(F.col(id_column).alias("id"), F.hash(text_column).alias("version"), F.col(text_column).alias("text"))
+    counts = docs.sparkSession.sparkContext.broadcast(word_counts(texts))
+    lines = stored(line_sets(texts, counts))
+    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "version")).alias("first")).checkpoint()
+    near = repeating_sets(lines, firsts, texts).distinct().withColumn("near", F.lit(True))
+    judged = lines.select("id", "version", "line", "key").join(broadcast_if_small(firsts.join(near, "key", "left")), "key")
+    gone = judged.where(F.col("near") | ~F.struct("id", "line", "version").eqNullSafe(F.col("first")))
+    removed = gone.groupBy(F.col("id").alias("removed_id"), F.col("version").alias("removed_version")).agg(F.collect_set("line").alias("removed_lines")).checkpoint()
+
+    same = F.col(id_column).eqNullSafe(F.col("removed_id")) & (F.hash(text_column) == F.col("removed_version"))
+    marked = docs.join(broadcast_if_small(removed), same, "left")
     numbers = F.coalesce("removed_lines", F.array().cast("array<int>"))
     kept = F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains(numbers, i))
     text = F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_column))
     n_lines = F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0))
     counted = marked.withColumns({"n_lines": F.greatest(n_lines, F.lit(0)).cast("long"), "n_removed": F.size(numbers).cast("long"), text_column: text})
-    return counted.drop("removed_id", "removed_lines")
+    return counted.drop("removed_id", "removed_version", "removed_lines")

@@ -1,4 +1,5 @@
 import random
+import re
 
 from catalogflow.llm.line_dedup import remove_repeated_lines
 
@@ -9,7 +10,7 @@ def plain(docs):
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
-            words = set(line.split(" ")) - {""}
+            words = set(re.findall(r"[^\x20\x09-\x0D]+", line))
             if not words or not any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
                 kept.append(line)
             if words:
@@ -38,3 +39,15 @@ def test_odd_rows(spark):
     got = [(r.doc_id, r.n_lines, r.n_removed, r.text, r.line) for r in remove_repeated_lines(rows).orderBy("doc_id").collect()]
     assert got == [(None, 2, 0, "a b\nc", 1), (2, 1, 1, "", 1), (2, 1, 1, "", 1), (3, 0, 0, None, 1)]
     assert remove_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_many_words_and_repeated_rows(spark):
+    rng = random.Random(3)
+    lines = [[f"w{rng.randrange(20_000)}" for _ in range(rng.randint(4, 25))] for _ in range(2500)]
+    for words in lines[:300]:
+        lines.append([w if rng.random() > 0.1 else f"w{rng.randrange(20_000)}" for w in words])
+    docs = [(i, "\n".join(" ".join(words) for words in lines[i * 10 : i * 10 + 10])) for i in range(len(lines) // 10)]
+    rows = spark.createDataFrame(docs + docs[:1], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(rows).collect()}
+    assert got == plain(docs)
+    assert sum(removed for _, removed, _ in got.values()) > 100
