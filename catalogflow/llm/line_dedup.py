@@ -33,7 +33,7 @@ SIMILARITY = 80  # percent
 LEAST_WORDS = 4  # smaller sets reach the similarity only if they are equal
 PLACE_BITS = 20  # word counts are kept for so many bits of the words' hashes
 DEALT = 2000  # a word's list is dealt into one part more for each 1/DEALT of all words that it makes up
-ENOUGH = 4  # candidates of a set in one list before it waits for their verification
+ENOUGH = 1  # candidates of a set in one list before it waits for their verification
 REMEMBERED = 4096  # sets of a list that a later one is compared with at first
 
 U = np.uint64
@@ -166,35 +166,40 @@ def near_candidates(entries: DataFrame) -> DataFrame:
     return dealt.select("list", "key", "n", "at", "parity").mapInArrow(scan, "key long, other long").distinct()
 
 
-def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The keys whose set matches that of `other`, compared by the words in the texts."""
-    wanted = firsts.join(broadcast_if_small(pairs.select("key").union(pairs.select("other")).distinct()), "key", "left_semi")
-    wanted = broadcast_if_small(wanted.select("key", "first.*").withColumnsRenamed({"id": "of", "version": "of_version", "line": "at"}))
-    lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")) & (F.col("line") == F.col("at"))
-    words = F.array_distinct(F.array_remove(F.split("content", SPACES), ""))
-    sets = lines.join(wanted, same).dropDuplicates(["key"]).select("key", words.alias("words")).checkpoint()
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
+    keys = pairs.select("key").union(pairs.select("other")).distinct().checkpoint()
+    places = sets.join(broadcast_if_small(keys), "key", "left_semi").groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
+    wanted = places.agg(F.collect_list(F.struct("key", "line")).alias("wanted")).checkpoint()
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
+    texts = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
+    words = F.array_distinct(F.array_remove(F.split(F.get("lines", "at.line"), SPACES), ""))
+    found = texts.select("at.key", words.alias("words")).dropDuplicates(["key"]).checkpoint()
+    both = pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("words") + F.size("other_words"))).select("key").distinct().checkpoint()
 
 
-def repeating_sets(sets: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+def repeating_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """key of each set that matches a different set with an earlier first line."""
-    own = sets.join(broadcast_if_small(firsts), "key").where(F.struct("id", "line", "version").eqNullSafe(F.col("first"))).where(F.size("lists") > 0)
-    entries = own.select("id", "line", "key", "n", "parity", F.posexplode("lists").alias("at", "list"))
-    found = near_candidates(entries).checkpoint()
-    settled = verified(found.where("other is not null"), firsts, docs)
 
-    waiting = found.where("other is null").select("key").join(settled, "key", "left_anti")
+    def entries(sets: DataFrame) -> DataFrame:
+        return sets.select("id", "line", "key", "n", "parity", F.posexplode("lists").alias("at", "list"))
+
+    found = near_candidates(entries(sets)).checkpoint()
+    settled = verified(found.where("other is not null"), sets, docs)
+
+    waiting = found.where("other is null").select("key").join(broadcast_if_small(settled), "key", "left_anti")
     word = F.shiftright("list", 32).alias("word")
-    others = entries.select("*", word).alias("b")
-    left = broadcast_if_small(entries.join(broadcast_if_small(waiting), "key", "left_semi").select("*", word)).alias("a")
+    left = entries(sets.join(broadcast_if_small(waiting), "key", "left_semi")).select("*", word).checkpoint()
+    if left.isEmpty():
+        return settled
     a, b = ([F.col(f"{side}.{c}") for c in ("n", "at", "parity")] for side in "ab")
     near = could_match(*a, *b, F.least, F.greatest, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     earlier: Column = F.struct("b.id", "b.line", "b.key") < F.struct("a.id", "a.line", "a.key")
-    rest = others.join(left, (F.col("a.word") == F.col("b.word")) & near & earlier).select("a.key", F.col("b.key").alias("other"))
-    return settled.union(verified(rest.distinct().checkpoint(), firsts, docs))
+    others = entries(sets).select("*", word).alias("b")
+    rest = others.join(broadcast_if_small(left).alias("a"), (F.col("a.word") == F.col("b.word")) & near & earlier)
+    return settled.union(verified(rest.select("a.key", F.col("b.key").alias("other")).distinct().checkpoint(), sets, docs))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -213,9 +218,11 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     texts = docs.select(F.col(id_column).alias("id"), F.hash(text_column).alias("version"), F.col(text_column).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(texts))
     lines = stored(line_sets(texts, counts))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "version")).alias("first")).checkpoint()
-    near = repeating_sets(lines, firsts, texts).distinct().withColumn("near", F.lit(True))
-    judged = lines.select("id", "version", "line", "key").join(broadcast_if_small(firsts.join(near, "key", "left")), "key")
+    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "version")).alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    own = lines.join(broadcast_if_small(firsts.select("key", "first")), "key").where(F.struct("id", "line", "version").eqNullSafe(F.col("first")))
+    near = repeating_sets(stored(own.where(F.size("lists") > 0).drop("first")), texts).distinct().withColumn("near", F.lit(True))
+    repeated = firsts.join(broadcast_if_small(near), "key", "left").where("near or copies > 1").select("key", "first", "near")
+    judged = lines.select("id", "version", "line", "key").join(broadcast_if_small(repeated), "key")
     gone = judged.where(F.col("near") | ~F.struct("id", "line", "version").eqNullSafe(F.col("first")))
     removed = gone.groupBy(F.col("id").alias("removed_id"), F.col("version").alias("removed_version")).agg(F.collect_set("line").alias("removed_lines")).checkpoint()
 
