@@ -10,12 +10,15 @@ the next).  Their p-values are combined by Fisher's method.
 Random strings spread evenly over the p-values and others crowd near zero.  So
 for each alphabet and length band the share of others above a p-value can be
 estimated from the whole corpus, and the band's cut is the lowest one that
-keeps this share within FALSE_SHARE.  Short strings are harder to tell apart
-and get a higher cut by themselves.
+keeps this share within FALSE_SHARE, give or take the estimate's own error:
+where strings are few, the lowest cut stands.  A string counts once, however
+often it is copied.  Short strings are harder to tell apart and get a higher
+cut by themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +45,7 @@ ALPHABETS = (
 )
 CUTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3)
 FALSE_SHARE = 0.05
+ERRORS = 2  # standard errors by which the estimated share may exceed it
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,22 +109,29 @@ def randomness(text: Column, alphabet: Column) -> Column:
 
 
 def judged(hit: Column) -> Column:
-    """A candidate's place, band (alphabet and length doubling) and p-value."""
+    """A candidate's place, band (alphabet and length doubling), hash and p-value."""
     alphabet = F.coalesce(*(F.when(hit["part"].rlike(p), F.lit(a)) for p, a in ALPHABETS))
     band = F.concat_ws(":", F.instr(F.lit("|".join(a for _, a in ALPHABETS)), alphabet), F.floor(F.log2(F.length(hit["part"]))))
-    return F.struct(hit["start"].alias("start"), hit["end"].alias("end"), band.alias("band"), randomness(hit["part"], alphabet).alias("p"))
+    return F.struct(hit["start"].alias("start"), hit["end"].alias("end"), band.alias("band"), F.xxhash64(hit["part"]).alias("code"), randomness(hit["part"], alphabet).alias("p"))
+
+
+def lowest_cut(half: int, above: list[int]) -> float:
+    """The first of CUTS that leaves few enough others, given how many strings
+    have a p-value above 0.5 and above each cut."""
+    for cut, n in zip(CUTS, above, strict=True):
+        others = n - 2 * half * (1 - cut)
+        if others <= FALSE_SHARE * n + ERRORS * math.sqrt(n * (1 - 2 * cut)):
+            return cut
+    return 0.5
 
 
 def band_cuts(candidates: DataFrame) -> dict[str, float]:
     """The cut of each band: one small row for each alphabet and doubling of length."""
     p = F.col("p")
     above = [F.count(F.when(p > c, 1)).alias(str(i)) for i, c in enumerate(CUTS)]
-    cuts = {}
-    for row in candidates.groupBy("band").agg(F.count(F.when(p > 0.5, 1)).alias("half"), *above).collect():
-        random = 2 * row["half"]
-        fits = [c for i, c in enumerate(CUTS) if row[str(i)] - random * (1 - c) <= FALSE_SHARE * row[str(i)]]
-        cuts[row["band"]] = fits[0] if fits else 0.5
-    return cuts
+    strings = candidates.select("band", "code", "p").distinct()
+    rows = strings.groupBy("band").agg(F.count(F.when(p > 0.5, 1)).alias("half"), *above).collect()
+    return {row["band"]: lowest_cut(row["half"], [row[str(i)] for i in range(len(CUTS))]) for row in rows}
 
 
 def known_spans(text: Column, place: int) -> Column:
@@ -140,9 +151,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = [known_spans(text, place) for place in range(len(KNOWN))]
-    mixed = F.filter(matches(text, CANDIDATE), lambda m: m["part"].rlike("[0-9]") & m["part"].rlike("[A-Za-z]"))
-    found = docs.select(F.col(id_column), F.array_sort(F.concat(*known)).alias("known"), mixed.alias("mixed")).checkpoint()
-    free = F.filter("mixed", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    strings = F.filter(matches(text, CANDIDATE), lambda m: m["part"].rlike("[0-9]") & m["part"].rlike("[A-Za-z]"))
+    found = docs.select(F.col(id_column), F.array_sort(F.concat(*known)).alias("known"), strings.alias("strings")).checkpoint()
+    free = F.filter("strings", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     found = found.select(id_column, "known", F.transform(free, judged).alias("candidates"))
     cuts = band_cuts(found.select(F.explode("candidates").alias("c")).select("c.*"))
     cut = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair)) if cuts else F.lit(None).cast("map<string,double>")
