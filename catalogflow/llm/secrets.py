@@ -32,6 +32,8 @@ KNOWN = (
 )
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: A candidate with characters of both pairs, such as a URL path, is no single string; its parts in either alphabet are judged.
+PAIRS = (("[+/]", r"[A-Za-z0-9+/]{20,}"), ("[_-]", r"[A-Za-z0-9_-]{20,}"))
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Pattern of the whole string, and the alphabet in order; the first that fits counts.
 ALPHABETS = (
@@ -108,6 +110,21 @@ def randomness(text: Column, alphabet: Column) -> Column:
     return let(values, tests)
 
 
+def candidates_in(text: Column) -> Column:
+    """Strings (start, end, part) to judge: they have a letter and a digit.
+
+    The two readings of a run with characters of both PAIRS may overlap, since
+    either can hold a secret that the other cuts in two.
+    """
+
+    def strings(hit: Column) -> Column:
+        parts = F.concat(*(matches(hit["part"], pattern) for _, pattern in PAIRS))
+        placed = F.transform(parts, lambda m: F.struct((hit["start"] + m["start"]).alias("start"), (hit["start"] + m["end"]).alias("end"), m["part"].alias("part")))
+        return F.when(hit["part"].rlike(PAIRS[0][0]) & hit["part"].rlike(PAIRS[1][0]), placed).otherwise(F.array(hit))
+
+    return F.filter(F.flatten(F.transform(matches(text, CANDIDATE), strings)), lambda m: m["part"].rlike("[0-9]") & m["part"].rlike("[A-Za-z]"))
+
+
 def judged(hit: Column) -> Column:
     """A candidate's place, band (alphabet and length doubling), hash and p-value."""
     alphabet = F.coalesce(*(F.when(hit["part"].rlike(p), F.lit(a)) for p, a in ALPHABETS))
@@ -151,8 +168,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = [known_spans(text, place) for place in range(len(KNOWN))]
-    strings = F.filter(matches(text, CANDIDATE), lambda m: m["part"].rlike("[0-9]") & m["part"].rlike("[A-Za-z]"))
-    found = docs.select(F.col(id_column), F.array_sort(F.concat(*known)).alias("known"), strings.alias("strings")).checkpoint()
+    found = docs.select(F.col(id_column), F.array_sort(F.concat(*known)).alias("known"), candidates_in(text).alias("strings")).checkpoint()
     free = F.filter("strings", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     found = found.select(id_column, "known", F.transform(free, judged).alias("candidates"))
     cuts = band_cuts(found.select(F.explode("candidates").alias("c")).select("c.*"))
