@@ -9,7 +9,9 @@ identifiers.  An identifier that no rule takes is reported as UNMATCHED.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,8 +36,10 @@ SENTENCES = {
     "apache-2-comply": "you may not use this file except in compliance with the license",
     "apache-2-basis": "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "gpl-2-or-later": "either version 2 of the license or at your option any later version",
+    "lgpl-2.1-or-later": "either version 2 1 of the license or at your option any later version",
     "gpl-3-or-later": "either version 3 of the license or at your option any later version",
     "gpl-terms": "under the terms of the gnu general public license as published by the free software foundation",
+    "library-gpl-terms": "under the terms of the gnu library general public license as published by the free software foundation",
     "lgpl-terms": "under the terms of the gnu lesser general public license as published by the free software foundation",
     "agpl-terms": "under the terms of the gnu affero general public license as published by the free software foundation",
     "gpl-3-named": "licensed under the gnu general public license version 3",
@@ -48,9 +52,48 @@ SENTENCES = {
     "cc-by-nc-named": "licensed under cc by nc 4 0",
     "cc-by-nc-sa-named": "licensed under cc by nc sa 4 0",
     "cc0-named": "released under cc0 1 0",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "cc0-universal": "cc0 1 0 universal",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+#: Licence, its name in notices, and the versions that notices name.
+GNU = (
+    ("GPL", "gnu general public license", ("2.0", "3.0")),
+    ("LGPL", "gnu lesser general public license", ("2.0", "2.1", "3.0")),
+    ("LGPL", "gnu library general public license", ("2.0", "2.1")),
+    ("AGPL", "gnu affero general public license", ("3.0",)),
+)
+#: Notices that name one version; with one of LATER behind it, they allow later ones too.
+GNU_NOTICES = (
+    "under the terms of the {name} version {version} as published by the free software foundation",
+    "under the terms and conditions of the {name} version {version} as published by the free software foundation",
+    "under the terms of version {version} of the {name} as published by the free software foundation",
+    "under the terms of the {name} as published by the free software foundation version {version} of the license",
+    "under the terms of the {name} as published by the free software foundation version {version}",
+)
+LATER = ("or at your option any later version", "or any later version", "or later")
+CC_TERMS = {"BY": ("attribution",), "NC": ("noncommercial", "non commercial"), "SA": ("sharealike", "share alike"), "ND": ("noderivatives", "noderivs", "no derivatives", "no derivs")}
+CC_KINDS = ("BY", "BY-SA", "BY-NC", "BY-NC-SA", "BY-ND", "BY-NC-ND")
+CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+
+
+def versioned_notices() -> dict[str, str]:
+    """Licence of each notice that names a GNU or Creative Commons licence with its version."""
+    out = {}
+    for (licence, name, versions), notice in product(GNU, GNU_NOTICES):
+        for version in versions:
+            sentence = notice.format(name=name, version=version.removesuffix(".0").replace(".", " "))
+            out[sentence] = f"{licence}-{version}-only"
+            out |= {f"{sentence} {later}": f"{licence}-{version}-or-later" for later in LATER}
+    for kind, version in product(CC_KINDS, CC_VERSIONS):
+        for terms in product(*(CC_TERMS[t] for t in kind.split("-"))):
+            out[f"creative commons {' '.join(terms)} {version.replace('.', ' ')}"] = f"CC-{kind}-{version}"
+    return out
+
+
+NOTICES = versioned_notices()
+
 #: Licence and the identifiers that show it, in this order; longer rules stand before those they start with.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
@@ -66,6 +109,10 @@ RULES = (
     ("Apache-2.0", ("apache-2-header",)),
     ("GPL-2.0-or-later", ("gpl-terms", "gpl-2-or-later")),
     ("GPL-3.0-or-later", ("gpl-terms", "gpl-3-or-later")),
+    ("LGPL-2.0-or-later", ("library-gpl-terms", "gpl-2-or-later")),
+    ("LGPL-2.1-or-later", ("library-gpl-terms", "lgpl-2.1-or-later")),
+    ("LGPL-2.0-or-later", ("lgpl-terms", "gpl-2-or-later")),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "lgpl-2.1-or-later")),
     ("LGPL-3.0-or-later", ("lgpl-terms", "gpl-3-or-later")),
     ("AGPL-3.0-or-later", ("agpl-terms", "gpl-3-or-later")),
     ("GPL-3.0", ("gpl-3-named",)),
@@ -76,12 +123,27 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-named",)),
     ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-named",)),
     ("CC0-1.0", ("cc0-named",)),
+    ("CC0-1.0", ("cc0-waiver", "cc0-universal")),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-universal",)),
     ("Unlicense", ("unlicense",)),
+    *((licence, (f"{licence.lower()}-notice",)) for licence in sorted(set(NOTICES.values()))),
 )
 
-IDENTIFIERS = {sentence: name for name, sentence in SENTENCES.items()}
-KNOWN = regex.compile("(?<= )(?:" + "|".join(sorted(IDENTIFIERS, key=len, reverse=True)) + ")(?= )")
-HINT = r"(?i)licen[sc]e|permission|redistribution|as\W+is\b|cc0|public\s+domain|endorse"  # every known sentence has one of these
+IDENTIFIERS = {sentence: name for name, sentence in SENTENCES.items()} | {sentence: f"{licence.lower()}-notice" for sentence, licence in NOTICES.items()}
+
+
+def any_of(sentences: list[str]) -> str:
+    """A pattern for the longest of these sentences, which looks at the first word once."""
+    rests = defaultdict(list)
+    for sentence in sorted(sentences, key=len, reverse=True):
+        first, rest = sentence.split(" ", 1)
+        rests[first].append(rest)
+    return "|".join(f"{first} (?:{'|'.join(rest)})" for first, rest in rests.items())
+
+
+KNOWN = regex.compile(f"(?<= )(?:{any_of(list(IDENTIFIERS))})(?= )")
+HINT = r"(?i)licen[sc]e|permission|redistribution|as\W+is\b|cc0|public\s+domain|endorse|creative\W+commons|waived"  # every known sentence has one of these
 NOT_WORDS = regex.compile(r"[^a-z0-9]+")
 
 
