@@ -329,17 +329,21 @@ def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component; rows that repeat an id are one document each with that id.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.struct(F.col(id_column).alias("doc"), F.xxhash64(id_column, text_column).alias("row")).alias("id"), F.col(text_column).alias("text"))
     path = work_path(spark, "signatures")
     counts = spark.sparkContext.broadcast(shingle_counts(docs))
     signatures(docs, counts).write.parquet(path)
-    sets = spark.read.parquet(path)
-    filled = sets.where("n > 0 and id is not null")
-    firsts = filled.groupBy("key").agg(F.min("id").alias("first")).checkpoint()
-    distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    sets = spark.read.parquet(path).select("id.*", "n", "key", "prefix", "lists")
+    filled = sets.where("n > 0 and doc is not null")
+    firsts = filled.groupBy("key").agg(F.min(F.struct("doc", "row")).alias("first")).select("key", "first.*").checkpoint()
+    # Sets are compared under the hash of their id and text, as one id can stand for several texts.
+    distinct = filled.withColumnRenamed("row", "id").join(firsts.select(F.col("row").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     met = gatherings(entries(distinct, boundary(distinct))).checkpoint()
-    grouped = components(links(docs, promising(distinct, met, counts).checkpoint())).withColumnRenamed("id", "first")
-    of_key = firsts.join(grouped, "first", "left").select("key", F.coalesce("component", "first").alias("component"))
-    out = sets.select("id", "n", "key").join(of_key, "key", "left")
-    component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
+    linked = components(links(docs.select("id.row", "text").withColumnRenamed("row", "id"), promising(distinct, met, counts).checkpoint()))
+    members = linked.union(linked.select("component", "component").distinct()).toDF("row", "group").join(firsts, "row").checkpoint()
+    least = members.groupBy("group").agg(F.min("doc").alias("component"))
+    of_member = members.join(broadcast_if_small(least), "group").select("key", "component")
+    of_key = firsts.join(of_member, "key", "left").select("key", F.coalesce("component", "doc").alias("component"))
+    out = sets.select("doc", "n", "key").join(of_key, "key", "left")
+    component = F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("component")).otherwise(F.col("doc"))
+    return out.select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
