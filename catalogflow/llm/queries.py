@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.llm import byte_bpe, chat, decontaminate, language, licenses, line_dedup, ngram_join, quality, secrets, substring_dedup
+from catalogflow.llm import bisector_clusters, byte_bpe, chat, decontaminate, hard_negatives, language, licenses, line_dedup, ngram_join, quality, secrets, substring_dedup, token_counts
 from catalogflow.sources.tables import read_table
 
 
@@ -99,3 +99,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def negatives_of_every_fiftieth(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the vectors whose id is divisible by 50."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, in exact arithmetic."""
+    return bisector_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether it fits a context of 4,096."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
