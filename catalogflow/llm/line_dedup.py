@@ -1,7 +1,8 @@
 """Removal of lines that nearly repeat an earlier line of the corpus.
 
 Two lines match when the Jaccard similarity of their word sets is at least
-SIMILARITY.  The search is an exact set-similarity join:
+SIMILARITY.  The search is an exact set-similarity join, in DataFrame operations
+throughout:
 
 - words are ordered by rarity, so that the first ones of a line (its prefix)
   are shared with few others; matching lines share a prefix word
@@ -9,105 +10,63 @@ SIMILARITY.  The search is an exact set-similarity join:
   parity of each set rule out pairs that cannot reach the similarity
 - what is left is verified on the words themselves
 
-Lines with equal word sets are one set from the start.  A set is first compared
-with the sets just before it in the lists of its prefix words, which settles
-groups of copies in a few comparisons each.  Sets that are still open after
-that, because a list is long or dealt over several tasks, are then compared
-with all candidates.
+Lines with equal word sets are one set from the start.  A semi-join keeps the few
+sets that may match an earlier one at all.  These are compared with the first set
+in the lists of their prefix words, which settles groups of near copies in a few
+comparisons each; sets that are still open are then compared with all candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import log2
 
-import numpy as np
-import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.words import Words, find_words, mix
 from catalogflow.session import broadcast_if_small, work_path
 
 SIMILARITY = 80  # percent
 LEAST_WORDS = 4  # smaller sets reach the similarity only if they are equal
-PLACE_BITS = 20  # word counts are kept for so many bits of the words' hashes
-DEALT = 2000  # a word's list is dealt into one part more for each 1/DEALT of all words that it makes up
-ENOUGH = 1  # candidates of a set in one list before it waits for their verification
-REMEMBERED = 4096  # sets of a list that a later one is compared with at first
+PLACE_BITS = 16  # word counts are kept for so many bits of the words' hashes
+STEPS = 4  # counts are told apart by so many steps for each doubling
 
-U = np.uint64
 SPACES = r"[ \t\x0B\f\r]+"
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash value occur in the corpus."""
+def words_of(line: Column | str) -> Column:
+    return F.array_remove(F.split(line, SPACES), "")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << PLACE_BITS, np.int64)
-        for batch in batches:
-            for words in find_words(batch.column("text")):
-                n += np.bincount(_places(words.code), minlength=len(n))
-        yield pa.record_batch({"place": np.flatnonzero(n).astype(np.int32), "n": n[n > 0]})
 
-    rows = docs.select("text").mapInArrow(scan, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << PLACE_BITS, np.int64)
-    counts[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
-    return counts
+def word_ranks(docs: DataFrame) -> Column:
+    """An array with the rank of each hash value's words, by how often they occur in the corpus."""
+    place = F.shiftrightunsigned(F.xxhash64("word"), 64 - PLACE_BITS).cast("int").alias("place")
+    ranks = ["0"] * (1 << PLACE_BITS)
+    for row in docs.select(F.explode(F.split("text", r"[ \n\t\x0B\f\r]+")).alias("word")).groupBy(place).count().collect():
+        ranks[row.place] = str(int(STEPS * log2(row["count"])))
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
 
 
-def _places(code: np.ndarray) -> np.ndarray:
-    return (code >> U(64 - PLACE_BITS)).astype(np.int64)
-
-
-def _ordered_sets(words: Words, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line, hash and count of the distinct words of each line, rarest first; lines are numbered over all texts."""
-    breaks = np.flatnonzero(words.data == 10)
-    line = np.searchsorted(breaks, words.start) + words.text_of_word()
-    order = np.lexsort((words.code, often, line))
-    line, code, often = line[order], words.code[order], often[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (code[1:] != code[:-1])
-    return line[new], code[new], often[new]
+def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
+    """id, version, line, key (of the word set), n, parity and prefix for each line with words.
 
+    A word is written as its rank in the highest byte and its hash below, so
+    that these numbers are in the order of rarity.
+    """
 
-def line_sets(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """id, version, line, key (of the word set), n, parity and lists for each line with words.
+    def ranked(code: Column) -> Column:
+        rank = F.coalesce(F.get(ranks, F.shiftrightunsigned(code, 64 - PLACE_BITS).cast("int")), F.lit(0))
+        return F.shiftleft(rank.cast("long"), 56) + F.shiftrightunsigned(code, 8)
 
-    lists names the inverted lists of the prefix words: the word's hash in the
-    upper half, the part of the list in the lower one (0 if it has one part).
-    """
+    def flipped(bits: Column, code: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int")))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = shared.value, max(1, int(shared.value.sum()))
-        for batch in batches:
-            for words in find_words(batch.column("text")):
-                if not len(words.code):
-                    continue
-                line, code, often = _ordered_sets(words, counts[_places(words.code)])
-                starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-                n = np.diff(np.append(starts, len(line)))
-                key = mix(np.add.reduceat(mix(code), starts) + n.astype(U))
-                first = np.where(n >= LEAST_WORDS, n + (-n * SIMILARITY // 100) + 1, 0)
-                in_prefix = np.arange(len(line)) - np.repeat(starts, n) < np.repeat(first, n)
-                parts = (often[in_prefix] * DEALT // total).astype(U)
-                part = np.where(parts > 0, np.repeat(key, first) % (parts + U(1)) + U(1), U(0))
-                # texts are one line more than they have breaks
-                before = np.searchsorted(np.flatnonzero(words.data == 10), words.offsets[:-1]) + np.arange(len(words))
-                text = np.searchsorted(before, line[starts], "right") - 1
-                rows = pa.array(text + words.first)
-                yield pa.record_batch({
-                    "id": batch.column("id").take(rows),
-                    "version": batch.column("version").take(rows),
-                    "line": (line[starts] - before[text]).astype(np.int32),
-                    "key": key.view(np.int64),
-                    "n": n.astype(np.int32),
-                    "parity": np.bitwise_xor.reduceat(U(1) << (code & U(63)), starts).view(np.int64),
-                    "lists": pa.ListArray.from_arrays(np.append(0, np.cumsum(first)).astype(np.int32), ((code[in_prefix] >> U(8) << U(32)) | part).view(np.int64)),
-                })
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(scan, f"id {id_type}, version int, line int, key long, n int, parity long, lists array<long>")
+    lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.col("words").rlike(r"[^ \t\x0B\f\r]"))
+    codes = F.transform(F.transform(words_of("words"), lambda w: F.xxhash64(w)), ranked)
+    sets = lines.select("id", "version", "line", F.sort_array(F.array_distinct(codes)).alias("codes"))
+    n = F.size("codes")
+    first = F.when(n >= LEAST_WORDS, n - F.ceil(n * SIMILARITY / 100).cast("int") + 1).otherwise(0)
+    parity = F.aggregate("codes", F.lit(0).cast("long"), flipped)
+    return sets.select("id", "version", "line", F.xxhash64("codes").alias("key"), n.alias("n"), parity.alias("parity"), F.slice("codes", F.lit(1), first).alias("prefix"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -117,64 +76,39 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def could_match(n, at, parity, other_n, other_at, other_parity, least, greatest, bits):
-    """Whether two sets can match if the word at these places is the first they share.
-
-    Works on columns and on arrays, given their functions for the smaller and
-    the larger value and for the number of bits set.
-    """
+def could_match(a: str, b: str) -> Column:
+    """Whether two sets can match if the word at these places is the first they share; a and b hold n, at and parity."""
+    n, at, parity, other_n, other_at, other_parity = (F.col(f"{side}{c}") for side in (a, b) for c in ("n", "at", "parity"))
     both = n + other_n
-    sizes = 100 * least(n, other_n) >= SIMILARITY * greatest(n, other_n)
-    places = (100 + SIMILARITY) * least(n - at, other_n - other_at) >= SIMILARITY * both
-    return sizes & places & ((100 + SIMILARITY) * bits(parity, other_parity) <= (100 - SIMILARITY) * both)
+    sizes = 100 * F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n)
+    places = (100 + SIMILARITY) * F.least(n - at, other_n - other_at) >= SIMILARITY * both
+    return sizes & places & ((100 + SIMILARITY) * F.bit_count(parity.bitwiseXOR(other_parity)) <= (100 - SIMILARITY) * both)
 
 
-def near_candidates(entries: DataFrame) -> DataFrame:
-    """key and other: sets with earlier ones that they may match.
+def entries(sets: DataFrame) -> DataFrame:
+    """A row for each prefix word of each set: key, id, line, n, parity, at and word."""
+    return sets.where("size(prefix) > 0").select("key", "id", "line", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+
+
+def earlier(a: str, b: str) -> Column:
+    """Whether the first line of set b comes before that of set a."""
+    return F.struct(*(F.col(f"{b}{c}") for c in ("id", "line", "key"))) < F.struct(*(F.col(f"{a}{c}") for c in ("id", "line", "key")))
 
-    A null `other` says that the set may match further ones in that list.
-    """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = np.zeros((5, 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([tail, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
-            name, key, n, at, parity = rows
-            starts = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
-            place = np.arange(len(name)) - np.repeat(starts, np.diff(np.append(starts, len(name))))
-            own = np.arange(tail.shape[1], len(name))
-            found, pairs, still = np.zeros(len(name), np.int32), [], [own[(name[own] & 0xFFFFFFFF) > 0]]
-            todo = own
-            for back in range(1, REMEMBERED + 1):
-                todo = todo[place[todo] >= back]
-                if not len(todo):
-                    break
-                a, b = todo, todo - back
-                near = (key[a] != key[b]) & could_match(n[a], at[a], parity[a], n[b], at[b], parity[b], np.minimum, np.maximum, lambda x, y: np.bitwise_count(x.view(U) ^ y.view(U)).astype(np.int64))
-                if near.any():
-                    pairs.append((key[a[near]], key[b[near]]))
-                    found[a[near]] += 1
-                    full = found[todo] >= ENOUGH
-                    still.append(todo[full])
-                    todo = todo[~full]
-            waiting = np.unique(key[np.concatenate([*still, todo])])
-            a, b = (np.concatenate([p[i] for p in pairs] or [tail[0, :0]]) for i in (0, 1))
-            yield pa.record_batch({"key": np.append(a, waiting), "other": pa.array(np.append(b, waiting), mask=np.arange(len(a) + len(waiting)) >= len(a))})
-            tail = rows[:, max(starts[-1], len(name) - REMEMBERED) :]
-
-    dealt = entries.repartition("list").sortWithinPartitions("list", "id", "line", "key")
-    return dealt.select("list", "key", "n", "at", "parity").mapInArrow(scan, "key long, other long").distinct()
+def pairs_of(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
+    """Entries a with earlier ones b that they may match."""
+    return a.alias("a").join(b.alias("b"), (F.col("a.word") == F.col("b.word")) & could_match("a.", "b.") & earlier("a.", "b."), how)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The keys whose set matches that of `other`, compared by the words in the texts."""
+    pairs = pairs.select("a.key", F.col("b.key").alias("other")).distinct().checkpoint()
     keys = pairs.select("key").union(pairs.select("other")).distinct().checkpoint()
     places = sets.join(broadcast_if_small(keys), "key", "left_semi").groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
     wanted = places.agg(F.collect_list(F.struct("key", "line")).alias("wanted")).checkpoint()
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
-    texts = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    words = F.array_distinct(F.array_remove(F.split(F.get("lines", "at.line"), SPACES), ""))
-    found = texts.select("at.key", words.alias("words")).dropDuplicates(["key"]).checkpoint()
+    lines = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
+    found = stored(lines.select("at.key", F.array_distinct(words_of(F.get("lines", "at.line"))).alias("words")))
     both = pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("words") + F.size("other_words"))).select("key").distinct().checkpoint()
@@ -182,24 +116,13 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 def repeating_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """key of each set that matches a different set with an earlier first line."""
-
-    def entries(sets: DataFrame) -> DataFrame:
-        return sets.select("id", "line", "key", "n", "parity", F.posexplode("lists").alias("at", "list"))
-
-    found = near_candidates(entries(sets)).checkpoint()
-    settled = verified(found.where("other is not null"), sets, docs)
-
-    waiting = found.where("other is null").select("key").join(broadcast_if_small(settled), "key", "left_anti")
-    word = F.shiftright("list", 32).alias("word")
-    left = entries(sets.join(broadcast_if_small(waiting), "key", "left_semi")).select("*", word).checkpoint()
-    if left.isEmpty():
-        return settled
-    a, b = ([F.col(f"{side}.{c}") for c in ("n", "at", "parity")] for side in "ab")
-    near = could_match(*a, *b, F.least, F.greatest, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    earlier: Column = F.struct("b.id", "b.line", "b.key") < F.struct("a.id", "a.line", "a.key")
-    others = entries(sets).select("*", word).alias("b")
-    rest = others.join(broadcast_if_small(left).alias("a"), (F.col("a.word") == F.col("b.word")) & near & earlier)
-    return settled.union(verified(rest.select("a.key", F.col("b.key").alias("other")).distinct().checkpoint(), sets, docs))
+    promising = stored(pairs_of(entries(sets), entries(sets), "left_semi"))
+    words = promising.select("word").distinct().checkpoint()
+    lists = stored(entries(sets).join(broadcast_if_small(words), "word", "left_semi"))
+    firsts = lists.groupBy("word").agg(F.min(F.struct("id", "line", "key", "n", "at", "parity")).alias("first")).select("word", "first.*")
+    settled = verified(pairs_of(promising, firsts), sets, docs)
+    still = promising.join(broadcast_if_small(settled), "key", "left_anti").checkpoint()
+    return settled.union(verified(pairs_of(still, lists), sets, docs))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -216,12 +139,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.select(F.col(id_column).alias("id"), F.hash(text_column).alias("version"), F.col(text_column).alias("text"))
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(texts))
-    lines = stored(line_sets(texts, counts))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "version")).alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    own = lines.join(broadcast_if_small(firsts.select("key", "first")), "key").where(F.struct("id", "line", "version").eqNullSafe(F.col("first")))
-    near = repeating_sets(stored(own.where(F.size("lists") > 0).drop("first")), texts).distinct().withColumn("near", F.lit(True))
-    repeated = firsts.join(broadcast_if_small(near), "key", "left").where("near or copies > 1").select("key", "first", "near")
+    lines = stored(line_sets(texts, word_ranks(texts)))
+    same_set = [F.first(c).alias(c) for c in ("n", "parity", "prefix")]
+    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "version")).alias("first"), F.count(F.lit(1)).alias("copies"), *same_set)
+    sets = stored(firsts.select("key", "first.*", "copies", "n", "parity", "prefix"))
+    near = repeating_sets(sets, texts).withColumn("near", F.lit(True))
+    repeated = sets.join(broadcast_if_small(near), "key", "left").where("near or copies > 1").select("key", F.struct("id", "line", "version").alias("first"), "near").checkpoint()
     judged = lines.select("id", "version", "line", "key").join(broadcast_if_small(repeated), "key")
     gone = judged.where(F.col("near") | ~F.struct("id", "line", "version").eqNullSafe(F.col("first")))
     removed = gone.groupBy(F.col("id").alias("removed_id"), F.col("version").alias("removed_version")).agg(F.collect_set("line").alias("removed_lines")).checkpoint()
