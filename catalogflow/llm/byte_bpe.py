@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -31,7 +31,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # White space is listed so that it is the same set whatever the regex library counts as \s.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-KEPT_PIECES = 400_000  # encoded pieces that a worker remembers before it starts anew
+KEPT_BYTES = 48_000_000  # memory for encoded pieces in a worker, about, before it starts anew
+PIECE_COST = 160  # of which each piece takes so much besides its text
 
 
 def byte_characters() -> list[str]:
@@ -59,7 +60,7 @@ def build_model(ranks: dict[bytes, int]) -> models.BPE:
 
 
 class PieceEncoder:
-    """Encodes lists of texts; remembers the ids of up to KEPT_PIECES pieces."""
+    """Encodes lists of texts; remembers pieces that it has seen, up to KEPT_BYTES."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.model = build_model(ranks)
@@ -95,7 +96,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of all texts, the character at which each token starts (for
         a token inside a character, that character), and the texts' bounds in both."""
-        if len(self.numbers) > KEPT_PIECES:
+        if PIECE_COST * len(self.numbers) + 12 * int(self.chars.sum()) > KEPT_BYTES:
             self._forget()
         split = [np.fromiter(map(self.numbers.__getitem__, PIECES.findall(t)), np.int64) for t in texts]
         self._learn()
@@ -114,26 +115,57 @@ def load_ranks(folder: str | None, file: str) -> dict[bytes, int]:
         return read_ranks(lines.readlines())
 
 
-def encode(docs: DataFrame, text_column: str = "text", tokenizer_dir: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
+def encoding(ranks: dict[bytes, int], text_at: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A function that adds token_ids and token_starts to a batch, given back in parts."""
+    encoder = PieceEncoder(ranks)
+
+    def add(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, text_at):
+            ids, starts, bounds = encoder.encode(part.column(text_at).fill_null("").to_pylist())
+            arrays = [pa.ListArray.from_arrays(bounds.astype(np.int32), x) for x in (ids, starts)]
+            yield pa.RecordBatch.from_arrays([*part.columns, *arrays], [*part.schema.names, "token_ids", "token_starts"])
+
+    return add
+
+
+def decoding(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    """A function from arrays of token ids to the bytes that they stand for."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    table = pa.array(tokens, pa.large_binary())
+
+    def join(ids: pa.Array) -> pa.Array:
+        ids = ids.fill_null([]) if ids.null_count else ids
+        pieces = table.take(ids.flatten())
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1]
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(ends[bounds])), pieces.buffers()[2]])
+        return joined.cast(pa.binary())
+
+    return join
+
+
+def encode(docs: DataFrame, text_column: str = "text", tokenizer_dir: str | None = None, rank_file: str = RANK_FILE, decoded: str | None = None) -> DataFrame:
     """Adds token_ids and token_starts (arrays of int) to every document.
 
     Special tokens' strings are ordinary text.  A null text counts as empty
     and has no tokens.  Columns of these two names are replaced.
+    With `decoded`, a column of this name gets the bytes that the ids stand for,
+    in the same pass.
     tokenizer_dir defaults to the environment variable TOKENIZER_DIR.
     """
-    docs = docs.drop("token_ids", "token_starts")
+    docs = docs.drop("token_ids", "token_starts", *[decoded] * bool(decoded))
     ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(tokenizer_dir, rank_file))
     text_at = docs.columns.index(text_column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(ranks.value)
-        for batch in batches:
-            for part in slices(batch, text_at):
-                ids, starts, bounds = encoder.encode(part.column(text_at).fill_null("").to_pylist())
-                arrays = [pa.ListArray.from_arrays(bounds.astype(np.int32), x) for x in (ids, starts)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *arrays], [*part.schema.names, "token_ids", "token_starts"])
+        add, join = encoding(ranks.value, text_at), decoding(ranks.value) if decoded else None
+        for part in chain.from_iterable(map(add, batches)):
+            yield part.append_column(decoded, join(part.column("token_ids"))) if decoded else part
 
-    return docs.mapInArrow(scan, docs.withColumns({c: F.lit(None).cast("array<int>") for c in ("token_ids", "token_starts")}).schema)
+    added = {c: F.lit(None).cast("array<int>") for c in ("token_ids", "token_starts")} | ({decoded: F.lit(None).cast("binary")} if decoded else {})
+    return docs.mapInArrow(scan, docs.withColumns(added).schema)
 
 
 def slices(batch: pa.RecordBatch, text_at: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
@@ -157,16 +189,8 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, rank_file: str
     ids_at = encoded.columns.index("token_ids")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks.value.values(), default=-1) + 1)
-        for token, rank in ranks.value.items():
-            tokens[rank] = token
-        table = pa.array(tokens, pa.large_binary())
+        join = decoding(ranks.value)
         for batch in batches:
-            ids = batch.column(ids_at).fill_null([]) if batch.column(ids_at).null_count else batch.column(ids_at)
-            pieces = table.take(ids.flatten())
-            ends = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1]
-            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
-            joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(ends[bounds])), pieces.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, joined.cast(pa.binary())], [*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, join(batch.column(ids_at))], [*batch.schema.names, into])
 
     return encoded.mapInArrow(scan, encoded.withColumn(into, F.lit(None).cast("binary")).schema)

@@ -11,13 +11,15 @@ throughout:
 - what is left is verified on the words themselves
 
 Lines with equal word sets are one set from the start.  A semi-join keeps the few
-sets that may match an earlier one at all.  These are compared with the first set
-in the lists of their prefix words, which settles groups of near copies in a few
-comparisons each; sets that are still open are then compared with all candidates.
+sets that may match an earlier one at all.  Each of these is compared with the
+likeliest of the first sets in the lists of its prefix words, which settles most
+members of a group of near copies.  Those still open are then compared with every
+candidate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -33,15 +35,21 @@ STEPS = 4  # counts are told apart by so many steps for each doubling
 SPACES = r"[ \t\x0B\f\r]+"
 
 
-def words_of(line: Column | str) -> Column:
-    return F.array_remove(F.split(line, SPACES), "")
+def words_of(line: str) -> Column:
+    """The words of a line; most lines have no white space but spaces, which are quicker to split at."""
+    words = F.when(F.col(line).rlike(r"[\t\x0B\f\r]"), F.split(line, SPACES)).otherwise(F.split(line, " "))
+    return F.array_remove(words, "")
 
 
 def word_ranks(docs: DataFrame) -> Column:
-    """An array with the rank of each hash value's words, by how often they occur in the corpus."""
+    """An array with the rank of each hash value's words, by how often they occur in the corpus.
+
+    Words are split at spaces only here, so those next to other white space
+    count as rare.  Any order of words finds all matches.
+    """
     place = F.shiftrightunsigned(F.xxhash64("word"), 64 - PLACE_BITS).cast("int").alias("place")
     ranks = ["0"] * (1 << PLACE_BITS)
-    for row in docs.select(F.explode(F.split("text", r"[ \n\t\x0B\f\r]+")).alias("word")).groupBy(place).count().collect():
+    for row in docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy(place).count().collect():
         ranks[row.place] = str(int(STEPS * log2(row["count"])))
     return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
 
@@ -49,8 +57,9 @@ def word_ranks(docs: DataFrame) -> Column:
 def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
     """id, version, line, key (of the word set), n, parity and prefix for each line with words.
 
-    A word is written as its rank in the highest byte and its hash below, so
-    that these numbers are in the order of rarity.
+    While sorted, a word is its rank in the highest byte and its hash below, so
+    that these numbers are in the order of rarity.  The prefix keeps 31 bits of
+    the hash: words that share them only make more candidates.
     """
 
     def ranked(code: Column) -> Column:
@@ -66,7 +75,7 @@ def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
     n = F.size("codes")
     first = F.when(n >= LEAST_WORDS, n - F.ceil(n * SIMILARITY / 100).cast("int") + 1).otherwise(0)
     parity = F.aggregate("codes", F.lit(0).cast("long"), flipped)
-    return sets.select("id", "version", "line", F.xxhash64("codes").alias("key"), n.alias("n"), parity.alias("parity"), F.slice("codes", F.lit(1), first).alias("prefix"))
+    return sets.select("id", "version", "line", F.xxhash64("codes").alias("key"), n.alias("n"), parity.alias("parity"), F.transform(F.slice("codes", F.lit(1), first), lambda c: c.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -76,13 +85,18 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def least_apart(a: str, b: str) -> Column:
+    """How many words only one of two sets has, at least."""
+    return F.bit_count(F.col(f"{a}parity").bitwiseXOR(F.col(f"{b}parity")))
+
+
 def could_match(a: str, b: str) -> Column:
     """Whether two sets can match if the word at these places is the first they share; a and b hold n, at and parity."""
-    n, at, parity, other_n, other_at, other_parity = (F.col(f"{side}{c}") for side in (a, b) for c in ("n", "at", "parity"))
+    n, at, other_n, other_at = (F.col(f"{side}{c}") for side in (a, b) for c in ("n", "at"))
     both = n + other_n
     sizes = 100 * F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n)
     places = (100 + SIMILARITY) * F.least(n - at, other_n - other_at) >= SIMILARITY * both
-    return sizes & places & ((100 + SIMILARITY) * F.bit_count(parity.bitwiseXOR(other_parity)) <= (100 - SIMILARITY) * both)
+    return sizes & places & ((100 + SIMILARITY) * least_apart(a, b) <= (100 - SIMILARITY) * both)
 
 
 def entries(sets: DataFrame) -> DataFrame:
@@ -100,15 +114,24 @@ def pairs_of(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
     return a.alias("a").join(b.alias("b"), (F.col("a.word") == F.col("b.word")) & could_match("a.", "b.") & earlier("a.", "b."), how)
 
 
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """The pair of each key that differs in the fewest words, as far as parities tell."""
+    return pairs.groupBy("a.key").agg(F.min(F.struct(least_apart("a.", "b."), F.col("b.key").alias("other"))).alias("best")).select("key", "best.other")
+
+
+def all_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a.key", F.col("b.key").alias("other")).distinct()
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The keys whose set matches that of `other`, compared by the words in the texts."""
-    pairs = pairs.select("a.key", F.col("b.key").alias("other")).distinct().checkpoint()
+    pairs = pairs.checkpoint()
     keys = pairs.select("key").union(pairs.select("other")).distinct().checkpoint()
     places = sets.join(broadcast_if_small(keys), "key", "left_semi").groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
     wanted = places.agg(F.collect_list(F.struct("key", "line")).alias("wanted")).checkpoint()
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
     lines = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    found = stored(lines.select("at.key", F.array_distinct(words_of(F.get("lines", "at.line"))).alias("words")))
+    found = stored(lines.select("at.key", F.get("lines", "at.line").alias("line")).select("key", F.array_distinct(words_of("line")).alias("words")))
     both = pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("words") + F.size("other_words"))).select("key").distinct().checkpoint()
@@ -116,13 +139,15 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 def repeating_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """key of each set that matches a different set with an earlier first line."""
-    promising = stored(pairs_of(entries(sets), entries(sets), "left_semi"))
-    words = promising.select("word").distinct().checkpoint()
+    left = stored(pairs_of(entries(sets), entries(sets), "left_semi"))
+    words = left.select("word").distinct().checkpoint()
     lists = stored(entries(sets).join(broadcast_if_small(words), "word", "left_semi"))
     firsts = lists.groupBy("word").agg(F.min(F.struct("id", "line", "key", "n", "at", "parity")).alias("first")).select("word", "first.*")
-    settled = verified(pairs_of(promising, firsts), sets, docs)
-    still = promising.join(broadcast_if_small(settled), "key", "left_anti").checkpoint()
-    return settled.union(verified(pairs_of(still, lists), sets, docs))
+    settled = []
+    for others, choose in ((firsts, likeliest), (lists, all_of)):
+        settled.append(verified(choose(pairs_of(left, others)), sets, docs))
+        left = left.join(broadcast_if_small(settled[-1]), "key", "left_anti").checkpoint()
+    return reduce(DataFrame.union, settled)
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

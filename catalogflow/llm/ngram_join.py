@@ -221,20 +221,23 @@ class Sets:
 def groups_of(sets: Sets, near: Callable[[int], np.ndarray]) -> np.ndarray:
     """For each set the number of the first set in its group; near(x) tells what is next to x.
 
-    Only sets outside the largest group need a look: whatever joins two groups
-    has an end there.  Sets made of common tokens, which have most neighbours, go first.
+    Only sets outside the group that is largest now need a look: whatever joins
+    two groups has an end there.  Another group may become the largest later, so
+    this is asked anew each time.  Sets made of common tokens, which have most
+    neighbours, go first.
     """
     n = len(sets.sizes)
     group, done = np.arange(n), np.zeros(n, bool)
     common = np.diff(sets.starts)[sets.token]
-    todo = np.argsort(-np.add.reduceat(common, sets.own[:-1]) / np.diff(sets.own), kind="stable")
-    while len(todo):
+    order = np.argsort(-np.add.reduceat(common, sets.own[:-1]) / np.diff(sets.own), kind="stable")
+    while True:
+        todo = order[~done[order] & (group[order] != np.bincount(group).argmax())]
+        if not len(todo):
+            return group
         x = todo[0]
         joined = np.unique(np.append(group[near(x)], group[x]))
         group[np.isin(group, joined)] = joined[0]
         done[x] = True
-        todo = todo[~done[todo] & (group[todo] != np.bincount(group).argmax())]
-    return group
 
 
 def promising(sets: DataFrame, met: DataFrame, counts: Broadcast) -> DataFrame:

@@ -34,17 +34,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=U) * BASE)
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, U), "down": np.ones(1, U)}
 
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i below n."""
-    if len(_powers["up"]) < n:
-        for name, base in (("up", BASE), ("down", BASE_INVERSE)):
-            steps = np.full(n, base, U)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps)
-    return _powers["up"], _powers["down"]
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """base**i modulo 2**64 for i below n."""
+    steps = np.full(n, base, U)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
 @dataclass
@@ -105,10 +100,9 @@ def _words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Wo
 
 def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each data[start:end]."""
-    up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, U)
-    np.cumsum(BYTE_CODES[LOWER[data] if lower else data] * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(U))
+    np.cumsum(BYTE_CODES[LOWER[data] if lower else data] * _powers(BASE, len(data) + 1)[:-1], out=total[1:])
+    return mix((total[end] - total[start]) * _powers(BASE_INVERSE, len(data) + 1)[start] + (end - start).astype(U))
 
 
 def runs_of(code: np.ndarray, k: int) -> np.ndarray:
