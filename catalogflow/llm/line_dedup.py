@@ -8,7 +8,7 @@ throughout:
   are shared with few others; matching lines share a prefix word
 - line lengths, the places of the shared word in both prefixes and a 64-bit
   parity of each set rule out pairs that cannot reach the similarity
-- what is left is verified on the words themselves
+- what is left is verified, by a longer parity and then on the words themselves
 
 Lines with equal word sets are one set from the start.  A semi-join keeps the few
 sets that may match an earlier one at all.  Each of these is compared with the
@@ -54,6 +54,20 @@ def word_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
 
 
+def flipped(bits: Column, code: Column) -> Column:
+    """bits with the one changed that the last six bits of the code name."""
+    return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int")))
+
+
+def wide_parity(words: Column) -> Column:
+    """A parity of 512 bits, which also tells long sets apart."""
+
+    def lane(i: Column) -> Column:
+        return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), F.lit(0).cast("long"), lambda bits, h: F.when(F.shiftrightunsigned(h, 61) == i, flipped(bits, h)).otherwise(bits))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(7)), lane)
+
+
 def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
     """id, version, line, key (of the word set), n, parity and prefix for each line with words.
 
@@ -66,9 +80,6 @@ def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
         rank = F.coalesce(F.get(ranks, F.shiftrightunsigned(code, 64 - PLACE_BITS).cast("int")), F.lit(0))
         return F.shiftleft(rank.cast("long"), 56) + F.shiftrightunsigned(code, 8)
 
-    def flipped(bits: Column, code: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int")))
-
     lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.col("words").rlike(r"[^ \t\x0B\f\r]"))
     codes = F.transform(F.transform(words_of("words"), lambda w: F.xxhash64(w)), ranked)
     sets = lines.select("id", "version", "line", F.sort_array(F.array_distinct(codes)).alias("codes"))
@@ -131,8 +142,12 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = places.agg(F.collect_list(F.struct("key", "line")).alias("wanted")).checkpoint()
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
     lines = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    found = stored(lines.select("at.key", F.get("lines", "at.line").alias("line")).select("key", F.array_distinct(words_of("line")).alias("words")))
-    both = pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other")
+    found = lines.select("at.key", F.get("lines", "at.line").alias("line")).select("key", F.array_distinct(words_of("line")).alias("words"))
+    found = stored(found.select("*", F.size("words").alias("n"), wide_parity(F.col("words")).alias("wide")))
+    others = found.select(*(F.col(c).alias(f"other_{c}") for c in found.columns)).withColumnRenamed("other_key", "other")
+    apart = F.aggregate(F.zip_with("wide", "other_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    likely = pairs.join(found.drop("words"), "key").join(others.drop("other_words"), "other").where((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (F.col("n") + F.col("other_n")))
+    both = likely.select("key", "other").join(found.select("key", "words"), "key").join(others.select("other", "other_words"), "other")
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("words") + F.size("other_words"))).select("key").distinct().checkpoint()
 
