@@ -269,17 +269,20 @@ def _present(n: Column, field: str) -> Column:
     return n[field].isNotNull()
 
 
+def _given(n: Column, field: str) -> Column:
+    """Whether the field is there, be it of the wrong type."""
+    return _present(n, field) | F.array_contains(F.coalesce(n["bad"], F.array().cast("array<string>")), field)
+
+
 def strict_rules(n: Column) -> Column:
     """Per-type schema violations of one node, on top of lenient_rules."""
     t = n["type"]
     checks = []
     for node_type, fields in REQUIRED.items():
         for f in fields:
-            wrong_type = F.array_contains(F.coalesce(n["bad"], F.array().cast("array<string>")), f)
-            checks.append(F.when((t == node_type) & ~_present(n, f) & ~wrong_type, F.lit("required:" + f)))
-    has_expr = _present(n, "expressions")
+            checks.append(F.when((t == node_type) & ~_given(n, f), F.lit("required:" + f)))
     has_courses = _present(n, "courses")
-    checks.append(F.when(t.isin("OR", "N_OF") & (has_expr == has_courses), F.lit("one_of")))
+    checks.append(F.when(t.isin("OR", "N_OF") & (_given(n, "expressions") == _given(n, "courses")), F.lit("one_of")))
     n_courses = F.size(n["courses"])
     checks.append(
         F.when(
@@ -290,7 +293,7 @@ def strict_rules(n: Column) -> Column:
         )
     )
     for f in ("expressions",) + FIELDS:
-        checks.append(F.when((t == "EQUIVALENT") & _present(n, f), F.lit("forbidden:" + f)))
+        checks.append(F.when((t == "EQUIVALENT") & _given(n, f), F.lit("forbidden:" + f)))
     return F.concat(lenient_rules(n), F.array_compact(F.array(*checks)))
 
 
@@ -366,6 +369,37 @@ def simplify_nodes(nodes) -> dict:
     return {"ok": True, "nodes": [{"path": list(p), **n} for p, n in done[()]]}
 
 
+def tree_truth(nodes, taken: set[str], credits: float) -> bool | None:
+    """Whether a student who has taken these courses and credits meets a rule;
+    None if that depends on nodes that courses and credits can't answer.
+
+    Every node counts how many of its members are true and how many may be.
+    """
+    truth: dict[tuple, bool | None] = {}
+    for node in sorted(nodes, key=lambda n: len(n["path"]), reverse=True):
+        path = tuple(map(int, node["path"]))
+        members = [c in taken for c in (node["courses"] if node["courses"] is not None else ())]
+        members += [truth[(*path, i)] for i in range(int(node["n_children"] or 0)) if (*path, i) in truth]
+        sure, possible = members.count(True), len(members) - members.count(False)
+        least = {"COURSE": len(members), "AND": len(members), "OR": 1, "N_OF": node["count"], "EXCLUDE_COURSE": 1}.get(node["type"])
+        met = None
+        if node["type"] == "CREDITS" and node["credits"] is not None:
+            met = credits >= node["credits"]
+        elif members and least is not None:
+            met = True if sure >= least else False if possible < least else None
+            if node["type"] == "EXCLUDE_COURSE" and met is not None:
+                met = not met
+        truth[path] = met
+    return truth.get(())
+
+
+@F.pandas_udf(ST.StringType())
+def plan_status(nodes: pd.Series, taken: pd.Series, credits: pd.Series) -> pd.Series:
+    """'met', 'unmet' or 'unknown' for each rule tree."""
+    names = {True: "met", False: "unmet", None: "unknown"}
+    return pd.Series([names[tree_truth(n, set(t), c)] for n, t, c in zip(nodes, taken, credits, strict=True)], dtype=object)
+
+
 SIMPLIFIED = ST.StructType([ST.StructField("ok", ST.BooleanType()), ST.StructField("nodes", ST.ArrayType(NODE_STRUCT))])
 
 

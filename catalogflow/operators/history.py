@@ -155,38 +155,47 @@ def content_hash(*cols: Column) -> Column:
     return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
-def load_programs_history(calendars: DataFrame) -> DataFrame:
-    """Type-2 history: a fetch whose content differs from the open version
-    closes it and opens the next; equal content changes nothing."""
-    rows = calendars.filter(F.col("tabs").isNotNull() & F.col("calendar_url").isNotNull()).dropDuplicates()
-    fetches = rows.select(
+PROGRAM = ["source", "program_url"]
+
+
+def program_fetches(calendars: DataFrame, *carried: str) -> DataFrame:
+    """Usable fetches of each program, repeated ones once: source, program_url,
+    fetched_at, name, degree, n_tabs, content (a hash) and carried columns."""
+    rows = calendars.filter(F.col("tabs").isNotNull() & F.col("calendar_url").isNotNull())
+    return rows.select(
         "source",
         program_key(F.col("calendar_url")).alias("program_url"),
         "fetched_at",
         "name",
         "degree",
         F.size("tabs").alias("n_tabs"),
-        content_hash(F.col("tabs"), F.col("name"), F.col("degree")).alias("h"),
-    ).dropDuplicates(["source", "program_url", "fetched_at", "h"])
-    w = Window.partitionBy("source", "program_url").orderBy("fetched_at", "h")
-    starts = fetches.withColumn("prev", F.lag("h").over(w)).filter(
-        F.col("prev").isNull() | (F.col("prev") != F.col("h"))
-    )
-    versions = starts.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
-        "end_date", F.lead("fetched_at").over(w)
-    )
-    return versions.select(
-        "source",
-        "program_url",
-        "version",
+        content_hash(F.col("tabs"), F.col("name"), F.col("degree")).alias("content"),
+        *carried,
+    ).dropDuplicates([*PROGRAM, "fetched_at", "content"])
+
+
+def program_versions(calendars: DataFrame, *carried: str) -> DataFrame:
+    """Type-2 history: a fetch whose content differs from the open version
+    closes it and opens the next; equal content changes nothing."""
+    w = Window.partitionBy(*PROGRAM).orderBy("fetched_at", "content")
+    fetches = program_fetches(calendars, *carried).withColumn("before", F.lag("content").over(w))
+    starts = fetches.filter(F.col("before").isNull() | (F.col("before") != F.col("content")))
+    return starts.select(
+        *PROGRAM,
+        F.row_number().over(w).cast("int").alias("version"),
         "name",
         "degree",
         F.col("fetched_at").alias("effective_date"),
-        "end_date",
+        F.lead("fetched_at").over(w).alias("end_date"),
         "n_tabs",
+        *carried,
     )
 
 
+def load_programs_history(calendars: DataFrame) -> DataFrame:
+    return program_versions(calendars)
+
+
 def iso_text(ts: Column) -> Column:
     """ISO-8601 text of a timestamp: seconds, plus microseconds only when
     they are not zero (2024-01-22T07:45:00, 2024-01-22T07:45:00.250000)."""

@@ -182,19 +182,24 @@ def universal_programs(calendars: DataFrame, tiles: DataFrame) -> tuple[DataFram
     )
 
 
+def term_sequences(programs: DataFrame, *keys: str) -> DataFrame:
+    """keys, tab and terms of each requirement tab of rows that hold tabs."""
+    tabs = programs.select(*keys, F.explode("tabs").alias("t")).filter(F.col("t.lines").isNotNull())
+    read = read_requirement_tabs(tabs.select(*keys, F.col("t.tab").alias("tab"), normalized_lines(F.col("t.lines")).alias("lines")))
+    return read.select(*keys, "tab", "r.terms")
+
+
+def listed_courses(programs: DataFrame, *keys: str) -> DataFrame:
+    """keys and course_code: distinct course codes in the term sequences of rows that hold tabs."""
+    terms = term_sequences(programs, *keys).select(*keys, F.explode("terms").alias("s"))
+    entries = terms.select(*keys, F.explode("s.entries").alias("e"))
+    return entries.select(*keys, F.col("e.course_code").alias("course_code")).filter(F.col("course_code").isNotNull()).distinct()
+
+
 def program_courses(calendars: DataFrame) -> DataFrame:
     """(source, program_url, course_code): distinct course codes in the term
     sequences of each program's latest fetch."""
-    latest = latest_calendars(calendars)
-    tabs = latest.select("source", "program_url", F.explode("tabs").alias("t")).filter(F.col("t.lines").isNotNull())
-    read = read_requirement_tabs(tabs.select("source", "program_url", normalized_lines(F.col("t.lines")).alias("lines")))
-    seq = read.select("source", "program_url", F.explode("r.terms").alias("s"))
-    return (
-        seq.select("source", "program_url", F.explode("s.entries").alias("e"))
-        .select("source", "program_url", F.col("e.course_code").alias("course_code"))
-        .filter(F.col("course_code").isNotNull())
-        .distinct()
-    )
+    return listed_courses(latest_calendars(calendars), "source", "program_url")
 
 
 def program_credit_check(calendars: DataFrame) -> DataFrame:

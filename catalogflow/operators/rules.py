@@ -31,10 +31,15 @@ def rule_nodes(trees: DataFrame, key: str, json_col: str) -> DataFrame:
     return explode_nodes(ok.select(key, TR.plain_nodes(F.col("parsed.nodes")).alias("nodes")), [key], "nodes")
 
 
-def rejected_trees(trees: DataFrame, key: str, json_col: str) -> DataFrame:
-    """The records rule_nodes rejects, with the reason."""
+def rejected_trees(trees: DataFrame, key: str, json_col: str, simplified: bool = False) -> DataFrame:
+    """The records that rule_nodes leaves out, with the reason; with `simplified`
+    also those that simplify_rules rejects."""
     parsed = with_parsed(trees.filter(F.col(json_col).isNotNull()), json_col)
-    return parsed.filter(F.col("parsed.error").isNotNull()).select(key, F.col("parsed.error").alias("reason"))
+    reason = F.col("parsed.error")
+    if simplified:
+        parsed = parsed.withColumn("s", TR.simplify(TR.plain_nodes(F.col("parsed.nodes"))))
+        reason = F.coalesce(reason, F.when(~F.col("s.ok"), "no_count"))
+    return parsed.select(key, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def tree_from_nodes(nodes: DataFrame, key: str) -> DataFrame:

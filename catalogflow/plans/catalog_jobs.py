@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from catalogflow.operators import courses as C
 from catalogflow.operators import golden as G
 from catalogflow.operators import history as H
+from catalogflow.operators import history_table as HT
+from catalogflow.operators import program_plans as PP
 from catalogflow.operators import programs as P
+from catalogflow.operators import prompt_review as PR
 from catalogflow.operators import reports as RP
 from catalogflow.operators import rules as R
 from catalogflow.operators import selection as SEL
 from catalogflow.operators import structure as S
-from catalogflow.session import checkpointer, work_path
+from catalogflow.session import broadcast_if_small, checkpointer, work_path
 from catalogflow.sources import pages as PG
 from catalogflow.sources.tables import read_table
 
@@ -33,10 +36,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _report(name: str, summary: DataFrame) -> None:
-    """Log a small report (one row per source or reason, so bounded)."""
-    for row in summary.collect():
-        log.info("%s: %s", name, row.asDict())
+def _report(spark: SparkSession, name: str, summary: DataFrame) -> None:
+    """Write what a job has to tell besides its result as a table of its own."""
+    path = work_path(spark, "reports", name)
+    summary.write.parquet(path)
+    log.info("%s: report in %s", name, path)
 
 
 # ---- courses ---------------------------------------------------------------
@@ -111,7 +115,10 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rule_nodes(_golden(spark, data_dir), "record_no", "prerequisites")
+    """Nodes of every curated tree; records that aren't trees are reported."""
+    golden = _golden(spark, data_dir)
+    _report(spark, "rule_nodes", R.rejected_trees(golden, "record_no", "prerequisites"))
+    return R.rule_nodes(golden, "record_no", "prerequisites")
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +142,10 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.simplify_rules(_golden(spark, data_dir), "record_no", "prerequisites").select("record_no", *_NODE_OUT)
+    """Simplified nodes of every curated tree; records that are rejected are reported."""
+    golden = _golden(spark, data_dir)
+    _report(spark, "simplify_rules", R.rejected_trees(golden, "record_no", "prerequisites", simplified=True))
+    return R.simplify_rules(golden, "record_no", "prerequisites").select("record_no", *_NODE_OUT)
 
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +157,24 @@ def structure_requisites(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.explode_nodes(trees, ["text"], "tree")
 
 
+def parse_requisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule trees by the written grammar, without a model; reports the share of
+    curated trees that it reproduces exactly."""
+    texts = SEL.strip_boilerplate(_requisite_rows(spark, data_dir)).select(F.col("cleaned").alias("text"))
+    _report(spark, "parse_requisites", PR.grammar_share(_golden(spark, data_dir)))
+    return R.explode_nodes(PR.parse_requisites(texts), ["text"], "tree", ("path", "n_children", "type", "courses", "course", "count", "credits", "percentage", "program", "value"))
+
+
+def requisite_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts whose tree changed from one prompt version to the next."""
+    return PR.requisite_text_drift(_t(spark, data_dir, "prompt_trials"))
+
+
+def prompt_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model and prompt version scored against the curated trees."""
+    return PR.prompt_scorecard(_t(spark, data_dir, "prompt_trials"), _golden(spark, data_dir))
+
+
 def structure_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = S.structure_restrictions(_clean(spark, data_dir))
     return R.explode_nodes(trees, ["text"], "tree", ("path", "n_children", "type", "program", "value"))
@@ -168,7 +196,7 @@ def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token estimate per prompt; reports how many prompts are flagged and
     the largest share of the context window."""
     budget = S.token_budget(S.render_prompts(S.requisite_texts(_clean(spark, data_dir))))
-    _report("token_budget", S.token_budget_report(budget))
+    _report(spark, "token_budget", S.token_budget_report(budget))
     return budget
 
 
@@ -236,13 +264,14 @@ def golden_dataset_update(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, counts = G.golden_dataset_update(_golden(spark, data_dir))
     path = work_path(spark, "golden_dataset")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(path)
-    _report("golden_dataset_update", counts)
+    _report(spark, "golden_dataset_update", counts)
     return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chat-style examples, also written as JSON Lines."""
-    examples = G.chat_examples(_golden(spark, data_dir))
+    """Chat-style examples, also written as JSON Lines; skipped records are reported."""
+    examples, skipped = G.chat_examples(_golden(spark, data_dir))
+    _report(spark, "chat_examples", skipped.select("source", "course_code", "reason"))
     examples.select(F.to_json(F.struct("messages")).alias("value")).write.text(work_path(spark, "chat_examples"))
     return examples
 
@@ -256,7 +285,7 @@ def training_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped records per reason."""
     examples, skipped = G.training_rows(_golden(spark, data_dir))
     G.write_training_file(examples, work_path(spark, "training_file"))
-    _report("training_file_export skipped", skipped.groupBy("reason").count())
+    _report(spark, "training_file_export", skipped.groupBy("reason").count())
     return examples
 
 
@@ -342,6 +371,27 @@ def load_programs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
+def load_programs_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program history after loading each source's newest run into it."""
+    calendars = _calendars(spark, data_dir).where("tabs is not null and calendar_url is not null")
+    newest = broadcast_if_small(calendars.groupBy("source").agg(F.max("run_id").alias("newest")))
+    runs = calendars.join(newest, "source")
+    path = work_path(spark, "program_history")
+    for run in ("run_id < newest", "run_id = newest"):
+        HT.load_run(spark, path, runs.where(run))
+    return HT.read_history(spark, path)
+
+
+def program_courses_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every program version's courses as they were listed when it took effect."""
+    return PP.program_courses_as_of(_calendars(spark, data_dir), _clean(spark, data_dir))
+
+
+def program_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each program's term sequence meets its courses' prerequisites."""
+    return PP.program_plan_check(_calendars(spark, data_dir), _clean(spark, data_dir), _replies(spark, data_dir))
+
+
 def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows, appended to the audit table (never rewritten)."""
     audit = H.raw_audit(_t(spark, data_dir, "course_records"))
@@ -472,7 +522,7 @@ def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(path)
     )
     written = spark.read.schema(courses.schema).parquet(path).select(*courses.columns)
-    _report("extract_course_catalog", PG.page_counts(_pages(spark, data_dir), written))
+    _report(spark, "extract_course_catalog", PG.page_counts(_pages(spark, data_dir), written))
     return written
 
 
@@ -498,7 +548,7 @@ def transform_courses_universal(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(F.col("violation").isNull()).alias("conformed"),
         F.count_if(F.col("violation").isNotNull()).alias("quarantined"),
     )
-    _report("transform_courses_universal", counts)
+    _report(spark, "transform_courses_universal", counts)
     return spark.read.schema(courses.schema).parquet(root + "/courses").select(*courses.columns)
 
 

@@ -2,7 +2,9 @@
 
 Each micro-batch skips keys that are already done (the starting ledger plus
 results committed by earlier batches), structures the rest with the golden
-batch rules, and commits, per key, its first row that gets a tree.  Results
+batch rules, and commits, per key, its first row that gets a tree.  Files may
+arrive in any order: a row with a smaller number than the committed one is
+structured too and takes its place when the results are read.  Results
 and failures are written into the batch's own partition, so a replayed batch
 rewrites the same rows; the processed ledger is derived from the committed
 results, never written separately.
@@ -42,7 +44,8 @@ def start_structuring(
         rows = rows.join(start_done.withColumnRenamed("course_code", "key"), ["source", "key"], "left_anti")
         earlier = committed(spark, results_path, before=batch_id, schema=RESULTS_SCHEMA)
         if earlier is not None:
-            rows = rows.join(earlier.select("source", F.col("course_code").alias("key")), ["source", "key"], "left_anti")
+            done = earlier.groupBy("source", F.col("course_code").alias("key")).agg(F.min("row_no").alias("done_row"))
+            rows = rows.join(done, ["source", "key"], "left").filter("done_row is null or row_no < done_row").drop("done_row")
         empty_ledger = spark.createDataFrame([], "source string, ledger string, course_code string")
         structured, failed, _skipped = S.golden_batch_rows(rows.drop("key"), empty_ledger, replies)
         keyed = structured.withColumn("course_code", T.strip("course_code"))
@@ -60,7 +63,10 @@ def run_structuring(spark: SparkSession, *args, **kwargs) -> None:
 
 
 def structured_results(spark: SparkSession, results_path: str) -> DataFrame:
-    return committed(spark, results_path, schema=RESULTS_SCHEMA).select("source", "course_code", "row_no", "raw_requisite", "prerequisites_json")
+    """One row per key: the committed one with the smallest row number."""
+    rows = committed(spark, results_path, schema=RESULTS_SCHEMA).groupBy("source", "course_code")
+    first = rows.agg(F.min_by(F.struct("row_no", "raw_requisite", "prerequisites_json"), F.col("row_no")).alias("r"))
+    return first.select("source", "course_code", "r.*")
 
 
 def failed_keys(spark: SparkSession, results_path: str, failures_path: str) -> DataFrame:
