@@ -54,20 +54,22 @@ def normalize_text(calendars: DataFrame) -> DataFrame:
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def clean_panels(collapsibles: Column) -> Column:
+    """header and content of complete collapsibles, normalized."""
+    panels = F.transform(
+        F.coalesce(collapsibles, F.array()),
+        lambda c: F.struct(
+            T.normalize(c["header"]).alias("header"),
+            F.array_join(normalized_lines(F.split(F.coalesce(c["content"], F.lit("")), r"\r\n|\r|\n")), "\n").alias("content"),
+        ),
+    )
+    return F.filter(panels, lambda c: (c["header"] != "") & (c["content"] != ""))
+
+
 def clean_overviews(calendars: DataFrame) -> DataFrame:
     tabs = calendar_tabs(calendars).filter(F.col("t.tab") == "Overview")
     paragraphs = normalized_lines(F.coalesce(F.col("t.paragraphs"), F.array().cast("array<string>")))
-    collapsibles = F.filter(
-        F.transform(
-            F.coalesce(F.col("t.collapsibles"), F.array()),
-            lambda c: F.struct(
-                T.normalize(c["header"]).alias("header"),
-                F.array_join(normalized_lines(F.split(F.coalesce(c["content"], F.lit("")), r"\r\n|\r|\n")), "\n").alias("content"),
-            ),
-        ),
-        lambda c: (c["header"] != "") & (c["content"] != ""),
-    )
-    out = tabs.select("source", "run_id", "calendar_url", paragraphs.alias("paragraphs"), collapsibles.alias("collapsibles"))
+    out = tabs.select("source", "run_id", "calendar_url", paragraphs.alias("paragraphs"), clean_panels(F.col("t.collapsibles")).alias("collapsibles"))
     return out.filter((F.size("paragraphs") > 0) | (F.size("collapsibles") > 0))
 
 
@@ -183,10 +185,10 @@ def universal_programs(calendars: DataFrame, tiles: DataFrame) -> tuple[DataFram
 
 
 def term_sequences(programs: DataFrame, *keys: str) -> DataFrame:
-    """keys, tab and terms of each requirement tab of rows that hold tabs."""
-    tabs = programs.select(*keys, F.explode("tabs").alias("t")).filter(F.col("t.lines").isNotNull())
-    read = read_requirement_tabs(tabs.select(*keys, F.col("t.tab").alias("tab"), normalized_lines(F.col("t.lines")).alias("lines")))
-    return read.select(*keys, "tab", "r.terms")
+    """keys, tab_pos, tab, terms and notes of each requirement tab of rows that hold tabs."""
+    tabs = programs.select(*keys, F.posexplode("tabs").alias("tab_pos", "t")).filter(F.col("t.lines").isNotNull())
+    read = read_requirement_tabs(tabs.select(*keys, "tab_pos", F.col("t.tab").alias("tab"), normalized_lines(F.col("t.lines")).alias("lines")))
+    return read.select(*keys, "tab_pos", "tab", "r.terms", "r.notes")
 
 
 def listed_courses(programs: DataFrame, *keys: str) -> DataFrame:
@@ -218,3 +220,44 @@ def program_credit_check(calendars: DataFrame) -> DataFrame:
         listed.cast("double").alias("listed_credits"),
     )
     return out.withColumn("difference", F.round(F.col("listed_credits") - F.col("total_credits"), 2))
+
+
+def program_documents(programs: DataFrame, calendars: DataFrame, maps: DataFrame) -> DataFrame:
+    """The complete record of each program, nested in one row.
+
+    programs are those of universal_programs, maps the prerequisite maps of
+    their courses.  Parts that a program lacks are empty.
+    """
+    key = ["source", "program_url"]
+    latest = latest_calendars(calendars).select(*key, "tabs")
+    overviews = F.filter("tabs", lambda t: t["tab"] == "Overview")
+    panels = F.transform(
+        F.flatten(F.transform(overviews, lambda t: clean_panels(t["collapsibles"]))),
+        lambda c: F.struct(c["header"].alias("title"), F.split(c["content"], "\n").alias("paragraphs")),
+    )
+
+    def group(tab: Column, term: Column) -> Column:
+        courses = F.filter(term["entries"], lambda e: e["course_code"].isNotNull())
+        courses = F.transform(courses, lambda e: F.struct(e["course_code"].alias("courseId"), e["course_code"].alias("code"), e["title"], e["credits"]))
+        return F.struct(F.concat(tab, F.lit("|"), term["term"]).alias("groupId"), term["term"].alias("name"), courses.alias("courses"))
+
+    groups = F.transform("terms", lambda term: group(F.col("tab"), term))
+    tabs = term_sequences(latest, *key).select(*key, F.struct("tab_pos", groups.alias("groups"), "notes").alias("tab"))
+    in_order = tabs.groupBy(*key).agg(F.array_sort(F.collect_list("tab")).alias("read"))
+    required = maps.groupBy(*key).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("course_code", "prereqs")))).alias("map"))
+    joined = programs.join(latest, key).join(in_order, key, "left").join(required, key, "left")
+    group_type = "array<struct<groupId:string,name:string,courses:array<struct<courseId:string,code:string,title:string,credits:double>>>>"
+    return joined.select(
+        *key,
+        "programId",
+        "name",
+        F.col("degree").alias("degreeType"),
+        "programTypes",
+        "totalCredits",
+        "creditBreakdown",
+        "overview",
+        panels.alias("panels"),
+        F.coalesce(F.flatten("read.groups"), F.array().cast(group_type)).alias("requirementGroups"),
+        F.coalesce("map", F.create_map().cast("map<string,array<string>>")).alias("prerequisiteMap"),
+        F.coalesce(F.flatten("read.notes"), F.array().cast("array<string>")).alias("notes"),
+    )

@@ -473,6 +473,19 @@ def transform_programs_universal(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.schema(programs.schema).parquet(root + "/programs").select(*programs.columns)
 
 
+def universal_program_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete program records, written as JSON documents; invalid programs are set aside."""
+    calendars = _calendars(spark, data_dir)
+    programs, quarantined = P.universal_programs(calendars, _t(spark, data_dir, "program_tiles"))
+    documents = P.program_documents(programs, calendars, prerequisite_maps(spark, data_dir))
+    root = work_path(spark, "program_documents")
+    quarantined.write.partitionBy("source").parquet(root + "/quarantine")
+    documents.write.parquet(root + "/documents")
+    written = spark.read.schema(documents.schema).parquet(root + "/documents")
+    written.write.option("ignoreNullFields", "false").json(root + "/json")
+    return written
+
+
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
     return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir), columns=("requisites",)), _replies(spark, data_dir))

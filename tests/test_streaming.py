@@ -3,10 +3,12 @@ late rows never overwrite newer scrapes, and replays add nothing."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from catalogflow.operators import courses as C
 from catalogflow.streaming import courses as SC
+from catalogflow.streaming import structuring
 
 SCHEMA = (
     "source string, run_id long, scraped_at timestamp_ntz, ingested_at timestamp_ntz, subject_text string, "
@@ -43,3 +45,25 @@ def test_course_upsert_stream_restart_and_late_rows(spark):
     batch = {r["code"]: r["r"]["name"] for r in SC.newest_per_course(everything).collect()}
     assert batch == got
     assert C.clean_courses(everything).count() == 5
+
+
+def test_structuring_takes_each_keys_first_usable_row_whatever_the_order_of_files(spark, tmp_path):
+    """Rows are made up for the test; every third text has no usable reply."""
+    rng = random.Random(6)
+    rows = [(n, "s", f" K{rng.randrange(12)}", f"text {rng.randrange(9)}") for n in range(80)]
+    replies = [(i, "m", "requisite", "p", f"text {i}", 1, '{"type":"EQUIVALENT"}' if i % 3 else "{}", None, dt.datetime(2025, 1, 1)) for i in range(9)]
+    replies = spark.createDataFrame(replies, "reply_id long, model string, task string, prompt_version string, input_text string, attempt int, reply string, error string, replied_at timestamp_ntz")
+    ledger = spark.createDataFrame([("s", "processed", "K3")], "source string, ledger string, course_code string")
+    schema = "row_no long, source string, course_code string, requisites string"
+    feed, results, failures, checkpoint = (str(tmp_path / name) for name in ("feed", "results", "failures", "checkpoint"))
+    shuffled = rng.sample(rows, len(rows))
+    for part in range(4):
+        spark.createDataFrame(shuffled[part::4], schema).coalesce(1).write.mode("append").parquet(feed)
+        if part % 2:
+            structuring.run_structuring(spark, feed, results, failures, checkpoint, spark.read.parquet(feed).schema, ledger, replies)
+    expected = {}
+    for n, _, key, text in rows:
+        if int(text[5:]) % 3 and key != " K3":
+            expected.setdefault(key.strip(), n)
+    got = structuring.structured_results(spark, results).collect()
+    assert len(got) == len(expected) and {r.course_code: r.row_no for r in got} == expected
