@@ -59,13 +59,13 @@ def flipped(bits: Column, code: Column) -> Column:
     return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int")))
 
 
-def wide_parity(words: Column) -> Column:
-    """A parity of 512 bits, which also tells long sets apart."""
+def wide_parity(hashes: str) -> Column:
+    """A parity of 256 bits, which also tells long sets apart."""
 
-    def lane(i: Column) -> Column:
-        return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), F.lit(0).cast("long"), lambda bits, h: F.when(F.shiftrightunsigned(h, 61) == i, flipped(bits, h)).otherwise(bits))
+    def lane(i: int) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(F.shiftrightunsigned(h, 62) == i, flipped(bits, h)).otherwise(bits))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(7)), lane)
+    return F.array(*(lane(i) for i in range(4)))
 
 
 def line_sets(docs: DataFrame, ranks: Column) -> DataFrame:
@@ -143,7 +143,8 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
     lines = docs.join(broadcast_if_small(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
     found = lines.select("at.key", F.get("lines", "at.line").alias("line")).select("key", F.array_distinct(words_of("line")).alias("words"))
-    found = stored(found.select("*", F.size("words").alias("n"), wide_parity(F.col("words")).alias("wide")))
+    hashed = found.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    found = stored(hashed.select("key", "words", F.size("words").alias("n"), wide_parity("hashes").alias("wide")))
     others = found.select(*(F.col(c).alias(f"other_{c}") for c in found.columns)).withColumnRenamed("other_key", "other")
     apart = F.aggregate(F.zip_with("wide", "other_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
     likely = pairs.join(found.drop("words"), "key").join(others.drop("other_words"), "other").where((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (F.col("n") + F.col("other_n")))

@@ -54,7 +54,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts, likeness to trusted documents and the verdict for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.assess(docs, quality.fit(docs, read_table(spark, data_dir, "labels"))).drop("text")
+    assessed = quality.assess(docs, quality.fit(docs, read_table(spark, data_dir, "labels")))
+    return assessed.select(*(c for c in assessed.columns if c not in ("text", "score")), "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
