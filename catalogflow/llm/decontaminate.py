@@ -34,10 +34,10 @@ class Items:
     """Benchmark items in the form in which tasks look them up."""
 
     ids: pa.Array
-    codes: np.ndarray  # word hashes of all items
-    bounds: np.ndarray  # item k has codes[bounds[k]:bounds[k+1]]
+    bounds: np.ndarray  # item k has the words bounds[k]:bounds[k+1]
+    runs: np.ndarray  # the hash of the seed that starts at each word
     seeds: np.ndarray  # sorted hashes of all seeds
-    place: np.ndarray  # the word at which each seed starts
+    place: np.ndarray  # the word at which each of them starts
     seen: np.ndarray  # whether a seed's hash starts with these bits
 
     @classmethod
@@ -46,59 +46,90 @@ class Items:
         codes = np.concatenate([np.zeros(0, np.uint64), *(p.code for p in parts)])
         bounds = np.cumsum(np.concatenate([[0], *(p.counts() for p in parts)]).astype(np.int64))
         place = np.flatnonzero(run_mask(bounds, len(codes), SEED))
-        seeds = runs_of(codes, SEED)[place]
-        order = np.argsort(seeds, kind="stable")
+        runs = runs_of(codes, SEED)
+        order = np.argsort(runs[place], kind="stable")
         seen = np.zeros(1 << FILTER_BITS, bool)
-        seen[seeds >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(rows.column("item_id").combine_chunks(), codes, bounds, seeds[order], place[order], seen)
+        seen[runs[place] >> np.uint64(64 - FILTER_BITS)] = True
+        return cls(rows.column("item_id").combine_chunks(), bounds, runs, runs[place][order], place[order], seen)
 
 
-def tile(pairs: np.ndarray, item_words: int, doc_words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (words, place in the item, place in the document).
+def spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges low[k]:high[k], one range after the other."""
+    n = high - low
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def run_starts(item: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (item, document) of equal seeds whose seeds before differ.
+
+    Seeds are numbers from 0; -1 in the document stands for seeds that the
+    item doesn't have.  The item's places are ordered by seed and the seed
+    before, so those that only continue a run are skipped as one range.
+    """
+    span = item.max() + 2
+    keys = item * span + np.concatenate([[-1], item[:-1]]) + 1
+    order = np.argsort(keys, kind="stable")
+    keys, at = keys[order], np.flatnonzero(doc >= 0)
+    seed, before = doc[at], np.where(at > 0, doc[at - 1], -1)
+    first, last = np.searchsorted(keys, seed * span), np.searchsorted(keys, (seed + 1) * span)
+    same = np.searchsorted(keys, seed * span + before + 1)
+    after = np.where(before < 0, same, np.searchsorted(keys, seed * span + before + 1, "right"))
+    places = np.concatenate([spread(first, same), spread(after, last)])
+    return order[places], np.concatenate([np.repeat(at, same - first), np.repeat(at, last - after)])
+
+
+def shared_runs(item: np.ndarray, doc: np.ndarray) -> list[tuple[int, int, int]]:
+    """Longest runs of words common to an item and a document, given the hash of
+    each of their seeds: (words, place in the item, place in the document).
+
+    Only the ends of runs are looked up, never each pair of equal seeds, which
+    would be far too many where one word is repeated over and over.
+    """
+    seeds, own = np.unique(item, return_inverse=True)
+    found = np.minimum(np.searchsorted(seeds, doc), len(seeds) - 1)
+    found = np.where(seeds[found] == doc, found, -1)
+    i, j = run_starts(own, found)
+    i_last, j_last = run_starts(own[::-1], found[::-1])
+    i_last, j_last = len(item) - 1 - i_last, len(doc) - 1 - j_last
+    starts, ends = np.lexsort((i, j - i)), np.lexsort((i_last, j_last - i_last))  # the k-th start belongs to the k-th end
+    return list(zip((i_last[ends] - i[starts] + SEED).tolist(), i[starts].tolist(), j[starts].tolist(), strict=True))
+
+
+def tile(runs: list[tuple[int, int, int]], item_words: int, doc_words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (words, place in the item, place in the document) out of shared runs.
 
-    pairs lists the places (item, document) at which a seed is shared.
     Equal lengths go to the earlier place in the item, then in the document.
     """
-    diagonal = pairs[:, 1] - pairs[:, 0]
-    pairs = pairs[np.lexsort((pairs[:, 0], diagonal))]
-    diagonal = pairs[:, 1] - pairs[:, 0]
-    breaks = np.flatnonzero((np.diff(pairs[:, 0]) != 1) | (np.diff(diagonal) != 0)) + 1
-    first, last = np.append(0, breaks), np.append(breaks, len(pairs)) - 1
-    matches = [(-(int(pairs[b, 0] - pairs[a, 0]) + SEED), int(pairs[a, 0]), int(pairs[a, 1])) for a, b in zip(first, last, strict=True)]
+    matches = [(-size, i, j) for size, i, j in runs]
     heapq.heapify(matches)
-    in_item, in_doc, tiles = np.zeros(item_words, bool), np.zeros(doc_words, bool), []
-    while matches:
+    in_item, in_doc, tiles, free = np.zeros(item_words, bool), np.zeros(doc_words, bool), [], item_words
+    while matches and free >= SEED:
         size, i, j = heapq.heappop(matches)
         size = -size
         taken = np.flatnonzero(in_item[i : i + size] | in_doc[j : j + size])
         if not len(taken):
             in_item[i : i + size] = in_doc[j : j + size] = True
+            free -= size
             tiles.append((size, i, j))
             continue
         edges = np.concatenate([[-1], taken, [size]])
-        for a, b in zip(edges[:-1] + 1, edges[1:], strict=True):  # what is still free goes back in line
-            if b - a >= SEED:
-                heapq.heappush(matches, (-int(b - a), i + int(a), j + int(a)))
+        wide = np.flatnonzero(np.diff(edges) > SEED)
+        for a, b in zip(edges[wide] + 1, edges[wide + 1], strict=True):  # what is still free goes back in line
+            heapq.heappush(matches, (-int(b - a), i + int(a), j + int(a)))
     return tiles
 
 
 def leaks_of(seeds: np.ndarray, items: Items, coverage: float) -> list[dict]:
-    """The items that leak into one document, given the hash of each of its seeds (0: none)."""
-    at = np.flatnonzero(items.seen[seeds >> np.uint64(64 - FILTER_BITS)])
-    low, high = np.searchsorted(items.seeds, seeds[at], "left"), np.searchsorted(items.seeds, seeds[at], "right")
-    n = high - low
-    if not n.sum():
-        return []
-    place = items.place[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-    item = np.searchsorted(items.bounds, place, "right") - 1
-    pairs = np.stack([place - items.bounds[item], np.repeat(at, n)], axis=1)
+    """The items that leak into one document, given the hash of each of its seeds."""
+    own = np.unique(seeds[items.seen[seeds >> np.uint64(64 - FILTER_BITS)]])
+    place = items.place[spread(np.searchsorted(items.seeds, own, "left"), np.searchsorted(items.seeds, own, "right"))]
     found = []
-    for k in np.unique(item):
-        size = int(items.bounds[k + 1] - items.bounds[k])
-        own = pairs[item == k]
-        if len(np.unique(own[:, 0])) * SEED < coverage * size:
+    for k, shared in zip(*np.unique(np.searchsorted(items.bounds, place, "right") - 1, return_counts=True), strict=True):
+        start, end = int(items.bounds[k]), int(items.bounds[k + 1])
+        size = end - start
+        if shared * SEED < coverage * size:
             continue  # even tiles that never overlap would cover too little
-        tiles = tile(own, size, len(seeds) + SEED)
+        tiles = tile(shared_runs(items.runs[start : end - SEED + 1], seeds), size, len(seeds) + SEED)
         covered = sum(t[0] for t in tiles)
         if covered >= coverage * size:
             found.append({"item_id": items.ids[k].as_py(), "item_words": size, "covered_words": covered, "tiles": [{"words": w, "item_at": i, "doc_at": j} for w, i, j in tiles]})

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from catalogflow.llm.words import Numbers
 
 TEXTS = 1_500  # labelled texts used for each language, those whose ids have the lowest hashes
-MOST_WORDS = 40_000  # kept for each language, the most frequent ones
-MOST_NGRAMS = 20_000  # kept for each language and length
+PARTS = 64  # in which a language's texts are ranked before the best of all parts are
 NGRAM = 4
 KEPT_WORDS = 400_000  # judged words that a worker remembers before it starts anew
 UNKNOWN = "und"
@@ -47,12 +46,16 @@ class LanguageModel:
         return total / len(marked)
 
 
-def _most_frequent(counts: DataFrame, most: int, *group: str) -> DataFrame:
-    """The `most` most frequent terms of each language (and group), with the group's total."""
-    whole = Window.partitionBy("lang", *group)
+def _with_totals(counts: DataFrame, *group: str) -> DataFrame:
+    """Each term of each language with its count and the total of its language (and group)."""
     totals = counts.groupBy("lang", *group).agg(F.sum("n").alias("total"))
-    top = counts.withColumn("place", F.row_number().over(whole.orderBy(F.desc("n"), "term"))).where(F.col("place") <= most)
-    return top.join(F.broadcast(totals), ["lang", *group]).select("lang", "term", "n", "total")
+    return counts.join(F.broadcast(totals), ["lang", *group]).select("lang", "term", "n", "total")
+
+
+def _lowest(rows: DataFrame, *group: str) -> DataFrame:
+    """The TEXTS rows of each group whose ids have the lowest hashes."""
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= TEXTS).drop("turn")
 
 
 def _log_frequencies(rows: pa.Table, languages: list[str]) -> dict[str, np.ndarray]:
@@ -67,12 +70,12 @@ def _log_frequencies(rows: pa.Table, languages: list[str]) -> dict[str, np.ndarr
 def fit(docs: DataFrame, learnable: Column) -> LanguageModel:
     """Learn from the rows (doc_id, text, lang) that are learnable and have a language.
 
-    TEXTS of each language are used at most, so the model has a fixed size
-    for each language whatever the corpus.
+    TEXTS of each language are used at most, and all of their words and letter
+    sequences are kept, so the model doesn't grow with the corpus.
     """
     labelled = docs.where(learnable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= TEXTS).select("doc_id")
+    parts = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).alias("part"))
+    chosen = _lowest(_lowest(parts, "lang", "part"), "lang").select("doc_id")
     texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("term"))
     words = words.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
@@ -80,9 +83,9 @@ def fit(docs: DataFrame, learnable: Column) -> LanguageModel:
     sizes = marked.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(NGRAM)))).where(F.length("term") >= F.col("size"))
     places = sizes.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("term") - F.col("size") + 1)))
     ngrams = places.groupBy("lang", "size", F.substring(F.col("term"), F.col("at"), F.col("size")).alias("term")).agg(F.sum("n").alias("n"))
-    known = _most_frequent(words, MOST_WORDS).toArrow()
+    known = _with_totals(words).toArrow()
     languages = sorted(set(known.column("lang").to_pylist()))
-    return LanguageModel(languages, _log_frequencies(known, languages), _log_frequencies(_most_frequent(ngrams, MOST_NGRAMS, "size").toArrow(), languages))
+    return LanguageModel(languages, _log_frequencies(known, languages), _log_frequencies(_with_totals(ngrams, "size").toArrow(), languages))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

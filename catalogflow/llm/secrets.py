@@ -48,6 +48,7 @@ ALPHABETS = (
 CUTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3)
 FALSE_SHARE = 0.05
 ERRORS = 2  # standard errors by which the estimated share may exceed it
+BLOCK = 256  # spans of a text that are handled at once, so that work doesn't grow with the square of their number
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,6 +56,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def blocks_of(spans: Column) -> Column:
+    """An array cut into arrays of BLOCK elements."""
+    last = F.greatest(F.size(spans) - 1, F.lit(0)) / BLOCK
+    return F.transform(F.sequence(F.lit(0), F.floor(last).cast("int")), lambda b: F.slice(spans, b * BLOCK + 1, F.lit(BLOCK)))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from the left as an array of (start, end, part): code
     points, end exclusive, and the text of a group."""
@@ -63,15 +70,20 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"),
     )
-    none = F.array().cast("array<struct<start:int,end:int,part:string>>")
+    kind = "array<struct<start:int,end:int,part:string>>"
+    none, end_of = F.array().cast(kind), lambda spans: F.try_element_at(spans, F.lit(-1))["end"]
 
-    def place(done: Column, hit: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(hit["between"])
+    def place(done: Column, hit: Column, before: Column) -> Column:
+        start = F.coalesce(end_of(done), before) + F.length(hit["between"])
         return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(hit["whole"])).alias("end"), hit["part"].alias("part"))))
 
+    def place_block(done: Column, block: Column) -> Column:
+        before = F.coalesce(end_of(F.try_element_at(done, F.lit(-1))), F.lit(0))
+        return F.concat(done, F.array(F.aggregate(block, none, lambda spans, hit: place(spans, hit, before))))
+
     def placed(f: Column) -> Column:
-        hits = F.arrays_zip(f["between"], f["whole"], f["part"])
-        return F.aggregate(F.slice(hits, 1, F.size(f["whole"])), none, place)
+        hits = F.slice(F.arrays_zip(f["between"], f["whole"], f["part"]), 1, F.size(f["whole"]))
+        return F.flatten(let(hits, lambda h: F.aggregate(blocks_of(h), F.array().cast(f"array<{kind}>"), place_block)))
 
     return F.when(text.rlike(pattern), let(found, placed)).otherwise(none)
 
@@ -151,6 +163,19 @@ def band_cuts(candidates: DataFrame) -> dict[str, float]:
     return {row["band"]: lowest_cut(row["half"], [row[str(i)] for i in range(len(CUTS))]) for row in rows}
 
 
+def free_strings(strings: Column, known: Column) -> Column:
+    """The strings that overlap none of the known spans, which are ordered by start."""
+
+    def extent(block: Column) -> Column:
+        return F.struct(block[0]["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"), block.alias("spans"))
+
+    def free(blocks: Column) -> Column:
+        meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])  # whether two spans overlap
+        return F.filter(strings, lambda m: ~F.exists(blocks, lambda b: meets(b, m) & F.exists(b["spans"], lambda s: meets(s, m))))
+
+    return F.when(F.size(known) == 0, strings).otherwise(let(F.transform(blocks_of(known), extent), free))
+
+
 def known_spans(text: Column, place: int) -> Column:
     """Spans (start, kind, end) of one of the KNOWN forms; kind is its place there."""
     _, pattern, group, least = KNOWN[place]
@@ -169,7 +194,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = [known_spans(text, place) for place in range(len(KNOWN))]
     found = docs.select(F.col(id_column), F.array_sort(F.concat(*known)).alias("known"), candidates_in(text).alias("strings")).checkpoint()
-    free = F.filter("strings", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    free = free_strings(F.col("strings"), F.col("known"))
     found = found.select(id_column, "known", F.transform(free, judged).alias("candidates"))
     cuts = band_cuts(found.select(F.explode("candidates").alias("c")).select("c.*"))
     cut = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair)) if cuts else F.lit(None).cast("map<string,double>")
