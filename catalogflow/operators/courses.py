@@ -323,15 +323,8 @@ def typed_sections(sections: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     seats = r"^\s*(\d+)\s*/\s*(\d+)\s*$"
     avail = F.nullif(F.regexp_extract("seats", seats, 1), F.lit("")).try_cast("int")
     total = F.nullif(F.regexp_extract("seats", seats, 2), F.lit("")).try_cast("int")
-    names = F.flatten(
-        F.transform(
-            F.col("meetings"),
-            lambda m: F.transform(F.split(m["instructor"], ";"), lambda x: T.strip(x)),
-        )
-    )
-    instructors = F.array_distinct(
-        F.filter(names, lambda x: ~x.isin("TBA", "N/A", ""))
-    )
+    written = F.transform("meetings", lambda m: F.coalesce(F.split(m["instructor"], ";"), F.array().cast("array<string>")))
+    instructors = F.filter(F.transform(F.flatten(written), T.strip), lambda x: ~x.isin("TBA", "N/A"))
     return sections.select(
         "source",
         "run_id",

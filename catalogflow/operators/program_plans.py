@@ -10,7 +10,7 @@ from catalogflow.functions.trees import plan_status
 from catalogflow.operators import courses as C
 from catalogflow.operators import programs as P
 from catalogflow.operators import structure as S
-from catalogflow.operators.history import program_versions
+from catalogflow.operators.history import PROGRAM, program_versions
 
 
 def program_courses_as_of(calendars: DataFrame, clean: DataFrame) -> DataFrame:
@@ -75,3 +75,36 @@ def program_plan_check(calendars: DataFrame, clean: DataFrame, replies: DataFram
     status = plan_status(F.col("tree"), _codes(F.col("taken")), _credits(F.col("taken")).cast("double"))
     checked = ruled.join(trees, "text").select(*key, status.alias("status"))
     return checked.union(planned.where("text is null").select(*key, F.lit("no_rule")))
+
+
+def tab_versions(calendars: DataFrame) -> DataFrame:
+    """Every requirement tab of every program version, in versions without that
+    tab too (with no lines); a version in which the tab has an error is left out."""
+    versions = program_versions(calendars, "tabs")
+    named = F.filter(F.transform("tabs", lambda t: F.when(t["lines"].isNotNull() | t["error"].isNotNull(), t["tab"])), lambda name: name.isNotNull())
+    of_program = F.array_distinct(F.flatten(F.collect_set(named).over(Window.partitionBy(*PROGRAM))))
+    tabs = versions.withColumn("names", of_program).withColumn("tab", F.explode("names")).withColumn("found", F.expr("filter(tabs, t -> t.tab = tab)"))
+    lines = F.flatten(F.transform("found", lambda t: F.coalesce(t["lines"], F.array().cast("array<string>"))))
+    return tabs.filter(~F.exists("found", lambda t: t["error"].isNotNull())).select(*PROGRAM, "version", "tab", P.normalized_lines(lines).alias("lines"))
+
+
+def program_version_changes(calendars: DataFrame) -> DataFrame:
+    """Courses that a program version added to a tab's term sequence, dropped,
+    moved to another term or gave other credits, against the latest earlier
+    version in which the tab could be read.  before and after list the course's
+    places (term, credits) in order."""
+    read = P.read_requirement_tabs(tab_versions(calendars))
+    entries = F.flatten(F.transform("r.terms", lambda t: F.transform(t["entries"], lambda e: F.struct(e["course_code"].alias("course_code"), t["term"].alias("term"), e["credits"].alias("credits")))))
+    placed = read.select(*PROGRAM, "version", "tab", F.filter(entries, lambda e: e["course_code"].isNotNull()).alias("now"))
+    before = F.lag(F.struct("version", "now")).over(Window.partitionBy(*PROGRAM, "tab").orderBy("version"))
+    pairs = placed.withColumn("earlier", before).filter(F.col("earlier").isNotNull() & ~F.col("now").eqNullSafe(F.col("earlier.now")))
+    courses = pairs.withColumn("course_code", F.explode(F.array_union(_codes(F.col("now")), _codes(F.col("earlier.now")))))
+
+    def places(listed: str) -> Column:
+        own = F.filter(listed, lambda e: e["course_code"] == F.col("course_code"))
+        return F.transform(own, lambda e: F.struct(e["term"].alias("term"), e["credits"].alias("credits")))
+
+    changed = courses.select(
+        *PROGRAM, "version", "tab", "course_code", F.col("earlier.version").alias("from_version"), places("earlier.now").alias("before"), places("now").alias("after")
+    )
+    return changed.filter(~F.col("before").eqNullSafe(F.col("after")))

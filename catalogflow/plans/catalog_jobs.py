@@ -486,6 +486,10 @@ def universal_program_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return written
 
 
+def program_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PP.program_version_changes(_calendars(spark, data_dir))
+
+
 def prerequisite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = P.program_courses(_calendars(spark, data_dir))
     return S.prerequisite_maps(courses, C.latest_courses(_clean(spark, data_dir), columns=("requisites",)), _replies(spark, data_dir))
@@ -523,6 +527,10 @@ def extract_program_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.extract_program_tabs(_pages(spark, data_dir))
 
 
+def page_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.page_yield_report(_pages(spark, data_dir))
+
+
 def extract_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract clean course rows from the stored search pages and write each
     (source, run) snapshot, replacing earlier snapshots of the same run."""

@@ -104,3 +104,6 @@ def test_typed_sections(spark):
     assert m["type"] == "Lecture" and m["dayOfWeek"] == ["Mon", "Wed"]
     assert (m["startTime"], m["endTime"]) == ("14:30", "15:20")
     assert str(m["startDate"]) == "2024-05-06" and r["instructors"] == ["A", "B"]
+    meetings = [("LAB", "", "", who) for who in ("B;A", None, "N/A", "A")]
+    again = C.typed_sections(spark.createDataFrame([("s", 1, "AA*1000", 0, "AA*1000*01", "", "10 / 40", meetings)], df.schema)).first()
+    assert again["instructors"] == ["B", "A", "A"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalogflow.functions.trees import FIELDS, tree_truth
 from catalogflow.operators import history_table
 from catalogflow.operators.history import load_programs_history
-from catalogflow.operators.program_plans import program_courses_as_of, program_plan_check
+from catalogflow.operators.program_plans import program_courses_as_of, program_plan_check, program_version_changes
 from catalogflow.operators.programs import program_documents, universal_programs
 
 CALENDARS = ("source string, run_id long, fetched_at timestamp_ntz, name string, degree string, calendar_url string, "
@@ -92,6 +92,23 @@ def test_courses_as_of(spark):
         (1, "AA*1000", 2, "A2", 0.5), (1, "BB*1000", None, None, None), (2, "AA*1000", 4, "A4", 0.5)]
 
 
+def test_version_changes(spark):
+    def tabs_of(n, *tabs):
+        return ("s", n, day(n), "P", "BSc", "https://x/p", None, [(name, lines and [*HEAD, *lines], None, None, error) for name, lines, error in tabs])
+
+    calendars = [
+        tabs_of(1, ("Major", ["Year 1", "AA*1000 A 0.50", "BB*1000 B 0.50", "Year 2", "AA*1000 A 0.50"], None)),
+        tabs_of(2, ("Major", None, "fetch failed"), ("Minor", ["Year 1", "AA*1000 A 0.50"], None)),
+        tabs_of(3, ("Major", ["Year 1", "BB*1000 New title 0.5", "AA*1000 A 0.50", "CC*1000 C 0.50", "0.50 electives 0.50"], None)),
+    ]
+    got = program_version_changes(spark.createDataFrame(calendars * 2, CALENDARS)).collect()
+    plain = {(r.version, r.from_version, r.tab, r.course_code): ([tuple(p) for p in r.before], [tuple(p) for p in r.after]) for r in got}
+    one = [("Year 1", 0.5)]
+    assert len(got) == 4 and plain == {
+        (2, 1, "Minor", "AA*1000"): ([], one), (3, 2, "Minor", "AA*1000"): (one, []),
+        (3, 1, "Major", "AA*1000"): ([*one, ("Year 2", 0.5)], one), (3, 1, "Major", "CC*1000"): ([], one)}
+
+
 def test_runs_loaded_one_by_one(spark, tmp_path):
     rng = random.Random(4)
     rows = [fetch(n, rng.choice("xyz"), url=f"https://x/{u}#f", run=n // 3) for n in range(12) for u in range(3) if rng.random() < 0.8]
