@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as ST
 
 from catalogflow.operators import courses as C
-from catalogflow.streaming.feeds import committed, drain, write_batch
+from catalogflow.streaming.feeds import BATCH_BYTES, committed, drain, read_feed, write_batch
 
 CURRENT_FIELDS = ("scraped_at", "ingested_at", "run_id", "name", "credits", "description", "requisites", "restrictions", "offerings")
 
@@ -28,9 +28,9 @@ def newest_per_course(records: DataFrame) -> DataFrame:
 
 
 def start_course_upsert(
-    spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str, schema: ST.StructType, files_per_batch: int = 1
+    spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str, schema: ST.StructType, bytes_per_batch: int = BATCH_BYTES
 ):
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
+    stream = read_feed(spark, feed_path, schema, bytes_per_batch)
     updates = newest_per_course(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as ST
 from pyspark.errors import AnalysisException
 
 from catalogflow.sources.files import path_exists
 
 
+BATCH_BYTES = 1 << 30  # of files that a micro-batch takes together
+
+
+def read_feed(spark: SparkSession, path: str, schema: ST.StructType, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The files landing in a folder, as a stream.  Micro-batches are bounded
+    by size, not by files: many small files are read in parallel, and what a
+    batch costs by itself is not paid for each of them."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows into the batch_id partition, replacing
     only that partition: replaying a batch after a restart rewrites the same

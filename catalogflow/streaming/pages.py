@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as ST
 
 from catalogflow.sources import pages as PG
-from catalogflow.streaming.feeds import committed, drain, write_batch
+from catalogflow.streaming.feeds import BATCH_BYTES, committed, drain, read_feed, write_batch
 
 
 def start_page_extraction(
-    spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str, schema: ST.StructType, files_per_batch: int = 1
+    spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str, schema: ST.StructType, bytes_per_batch: int = BATCH_BYTES
 ):
     PG.limit_arrow_batches(spark)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
+    stream = read_feed(spark, feed_path, schema, bytes_per_batch)
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         write_batch(PG.extract_course_catalog(batch), table_path, batch_id)

@@ -19,7 +19,7 @@ from pyspark.sql import types as ST
 from catalogflow.functions import text as T
 from catalogflow.operators import selection as SEL
 from catalogflow.operators import structure as S
-from catalogflow.streaming.feeds import committed, drain, write_batch
+from catalogflow.streaming.feeds import BATCH_BYTES, committed, drain, read_feed, write_batch
 
 
 RESULTS_SCHEMA = "source string, course_code string, row_no long, raw_requisite string, prerequisites_json string, batch_id long"
@@ -34,9 +34,9 @@ def start_structuring(
     schema: ST.StructType,
     ledger: DataFrame,
     replies: DataFrame,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
 ):
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
+    stream = read_feed(spark, feed_path, schema, bytes_per_batch)
     start_done = SEL.done_keys(ledger)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -67,3 +67,12 @@ def test_structuring_takes_each_keys_first_usable_row_whatever_the_order_of_file
             expected.setdefault(key.strip(), n)
     got = structuring.structured_results(spark, results).collect()
     assert len(got) == len(expected) and {r.course_code: r.row_no for r in got} == expected
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    feed, table, checkpoint = (str(tmp_path / name) for name in ("feed", "table", "checkpoint"))
+    rows = spark.createDataFrame([_row(1, 0, 0, f"AA*{n}", "a") for n in range(1000, 1012)], SCHEMA)
+    rows.repartition(6).write.parquet(feed)
+    SC.run_course_upsert(spark, feed, table, checkpoint, rows.schema)
+    assert [f for f in os.listdir(table) if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert SC.current_courses(spark, table).count() == 12
