@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.ranking import ranked
 from catalogflow.functions.text import compact_json
+from catalogflow.llm.line_dedup import remove_repeated_lines
+from catalogflow.llm.ngram_join import group_documents
 from catalogflow.operators.inference import call_with_retries
 from catalogflow.sources.files import read_jsonl
 
@@ -39,3 +41,17 @@ def test_a_retry_is_told_why_the_last_reply_failed():
 
     assert call_with_retries(model, {"text": "t"}, 3, 0, lambda s: None)["attempts"] == 2
     assert seen == [None, "invalid reply"]
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    def on_disk():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    lines = spark.range(4000).select((F.col("id") / 10).cast("long").alias("doc_id"), F.concat_ws(" ", *(F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(6))).alias("line"))
+    docs = lines.groupBy("doc_id").agg(F.array_join(F.collect_list("line"), "\n").alias("text")).checkpoint()
+    for job in (remove_repeated_lines, group_documents):
+        before = on_disk()
+        assert job(docs) is not None
+        left = sum(size for name, size in on_disk().items() if name not in before and name.endswith(".data"))
+        assert left < 10_000  # the jobs shuffle over 100,000 bytes
