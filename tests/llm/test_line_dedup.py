@@ -1,7 +1,11 @@
+import os
 import random
 import re
 
-from catalogflow.llm.line_dedup import remove_repeated_lines
+from pyspark.sql import functions as F
+
+from catalogflow.llm.line_dedup import entries, line_sets, pairs_of, remove_repeated_lines, word_ranks
+from catalogflow.session import checkpoint_root
 
 
 def plain(docs):
@@ -51,3 +55,31 @@ def test_many_words_and_repeated_rows(spark):
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(rows).collect()}
     assert got == plain(docs)
     assert sum(removed for _, removed, _ in got.values()) > 100
+
+
+def long_lines(rng, n):
+    return [[f"w{rng.randrange(2000)}" for _ in range(rng.choice((60, 70, 150, 190, 200, 240)))] for _ in range(n)]
+
+
+def test_long_lines_match_plain_version(spark):
+    rng = random.Random(5)
+    lines = long_lines(rng, 60)
+    for words in lines[:60]:
+        lines.append([w for w in words if rng.random() > 0.17] + [f"x{rng.randrange(50)}" for _ in range(rng.randrange(8))])
+    docs = [(i, " ".join(words)) for i, words in enumerate(lines)]
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == plain(docs)
+    assert 10 < sum(removed for _, removed, _ in got.values()) < 60
+
+
+def test_unrelated_long_lines_are_not_compared(spark):
+    docs = spark.createDataFrame([(i, 0, " ".join(words)) for i, words in enumerate(long_lines(random.Random(6), 400))], "id long, version int, text string")
+    sets = line_sets(docs, word_ranks(docs)).withColumn("number", F.col("id")).checkpoint()
+    assert pairs_of(entries(sets), entries(sets)).count() < 40  # of 80,000 pairs
+
+
+def test_intermediate_tables_are_deleted(spark):
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "work", "temporary")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert remove_repeated_lines(spark.createDataFrame([(1, "a b c d e\na b c d e f")], "doc_id long, text string")).count() == 1
+    assert set(os.listdir(folder)) == before
